@@ -1,0 +1,25 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup side of at most this many rows is shipped to every executor.
+# Company rows are a few hundred bytes, so the bound keeps a broadcast well
+# under 100 MB; a larger side falls back to a shuffled join.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its checked row count allows it, else unchanged.
+
+    Without the hint Spark still chooses the join by its own size estimate and,
+    with adaptive execution, by the measured size at run time.
+    """
+    return F.broadcast(df) if is_small(df, max_rows) else df
