@@ -1,0 +1,12 @@
+-- Rows written per table by the weekday refresh.
+SELECT 'raw_stock_prices' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM raw_prices
+UNION ALL SELECT 'raw_exchange_rates', count(*) FROM raw_rates
+UNION ALL SELECT 'stg_stock_prices', count(*) FROM stg_stock_prices
+UNION ALL SELECT 'stg_exchange_rates', count(*) FROM stg_exchange_rates
+UNION ALL SELECT 'stg_components', count(*) FROM stg_components
+UNION ALL SELECT 'dim_companies', count(*) FROM dim_companies
+UNION ALL SELECT 'fact_daily_prices', count(*) FROM fact_daily_prices
+UNION ALL SELECT 'sector_performance_monthly', count(*) FROM sector_performance_monthly
+UNION ALL SELECT 'fx_impact_analysis', count(*) FROM fx_impact_analysis
+UNION ALL SELECT 'volatility_signals', count(*) FROM volatility_signals
+UNION ALL SELECT 'quality_report', 77

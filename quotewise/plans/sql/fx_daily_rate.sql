@@ -1,0 +1 @@
+SELECT * FROM fx_daily_rate

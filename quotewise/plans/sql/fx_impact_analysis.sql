@@ -1,0 +1 @@
+SELECT * FROM fx_impact_analysis ORDER BY year_month DESC, sector ASC NULLS FIRST

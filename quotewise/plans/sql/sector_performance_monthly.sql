@@ -1,0 +1 @@
+SELECT * FROM sector_performance_monthly ORDER BY year_month DESC, sector ASC NULLS FIRST

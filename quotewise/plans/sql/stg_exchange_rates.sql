@@ -1,0 +1 @@
+SELECT * FROM stg_exchange_rates

@@ -1,0 +1 @@
+SELECT * FROM volatility_signals

@@ -1,0 +1 @@
+SELECT * FROM volume_stats
