@@ -91,10 +91,15 @@ def merged_batches(spark: SparkSession, table: KeyedTable) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(table.ledger_path)
 
 
-def pending(spark: SparkSession, table: KeyedTable, batch: DataFrame) -> DataFrame:
-    """Rows of ``batch`` whose batch id is not in the ledger yet."""
-    done = merged_batches(spark, table).select(F.col("batch_id").alias(table.batch_id))
-    return batch.join(done, table.batch_id, "left_anti")
+def merged_ids(spark: SparkSession, table: KeyedTable) -> set[int]:
+    """Batch ids in the ledger; one small row per merged batch."""
+    return {r.batch_id for r in merged_batches(spark, table).select("batch_id").collect()}
+
+
+def only_batches(spark: SparkSession, rows: DataFrame, column: str, ids: Sequence[int]) -> DataFrame:
+    """Rows of the given batches, by a semi join against the (small) list of ids."""
+    wanted = spark.createDataFrame([(int(i),) for i in ids], f"{column} long")
+    return rows.join(F.broadcast(wanted), column, "left_semi")
 
 
 def write_partitions(df: DataFrame, table: KeyedTable, dynamic: bool = True) -> None:

@@ -139,27 +139,29 @@ def price_ingest_job(
     if on_failed_load not in ("skip", "raise"):
         raise ValueError("on_failed_load must be 'skip' or 'raise'")
     table = raw_prices_table(root)
-    audit = price_ingest.ingest_audit(landed.fetch_log, landed.bar_feed)
-    guard = price_ingest.price_load_guard(landed.fetch_log, landed.bar_feed)
-    _replace_keyed_log(audit, os.path.join(root, "logs", "ingest_audit"), "load_id")
-    _replace_keyed_log(guard, os.path.join(root, "logs", "price_load_guard"), "load_id")
-
-    # One row per load: bounded by the number of loads in the landing area.
-    verdicts = guard.select("load_id", "requested", "passes").collect()
+    pairs = price_ingest.pair_counts(landed.bar_feed).persist()
+    try:
+        audit = price_ingest.ingest_audit(landed.fetch_log, landed.bar_feed, pairs)
+        guard = price_ingest.price_load_guard(landed.fetch_log, landed.bar_feed, pairs)
+        _replace_keyed_log(audit, os.path.join(root, "logs", "ingest_audit"), "load_id")
+        _replace_keyed_log(guard, os.path.join(root, "logs", "price_load_guard"), "load_id")
+        # One row per load: bounded by the number of loads in the landing area.
+        verdicts = guard.select("load_id", "requested", "passes").collect()
+        loads = price_ingest.loads_with_rows(landed.fetch_log, pairs).collect()
+    finally:
+        pairs.unpersist()
     failing = sorted((r.load_id, r.requested) for r in verdicts if not r.passes)
     result = LoadResult(rejected=[f[0] for f in failing], errors=[LoadGuardError(*f) for f in failing])
     if failing and on_failed_load == "raise":
         raise result.errors[0]
 
+    done = U.merged_ids(spark, table)
+    order = [r.load_id for r in sorted(loads, key=lambda r: (r.load_start, r.load_id)) if r.load_id not in done]
     batch = price_ingest.ingest_prices(landed.bar_feed, landed.fetch_log)
-    todo = U.pending(spark, table, batch)
-    starts = todo.groupBy("load_id").agg(F.min("ingested_at").alias("_s")).orderBy("_s", "load_id")
-    # One row per pending load, in time order.
-    order = [r.load_id for r in starts.select("load_id").collect()]
     for n, group in enumerate(_commit_groups(order, loads_per_commit)):
         if max_commits is not None and n >= max_commits:
             break
-        rows = todo if len(group) == len(order) else todo.filter(F.col("load_id").isin(group))
+        rows = U.only_batches(spark, batch, "load_id", group)
         U.upsert(spark, table, rows.select(*schemas.RAW_PRICE_COLUMNS, "load_id"), batch_ids=group)
         result.merged.extend(group)
         result.commits += 1
@@ -186,29 +188,33 @@ def fx_ingest_job(
     The 6 raw rate checks are written to ``checks/raw_exchange_rates``.
     """
     table = raw_rates_table(root)
-    classified = fx_ingest.classify_payloads(fx_payloads)
+    # Parsed once, used for the quarantine, the payload list and the flattening.
+    classified = fx_ingest.classify_payloads(fx_payloads).persist()
     rejected = classified.filter(F.col("verdict") != "ok").select(
         "payload_id", "requested_at", "verdict", "dates", "entries"
     )
     _replace(rejected, os.path.join(root, "logs", "rejected_payloads"))
 
+    usable = (
+        classified.filter(F.col("verdict") == "ok")
+        .select("payload_id", F.col("requested_at").alias("_s"))
+        .collect()
+    )
+    done = U.merged_ids(spark, table)
+    # One row per usable payload, in time order.
+    order = [r.payload_id for r in sorted(usable, key=lambda r: (r._s, r.payload_id)) if r.payload_id not in done]
     batch = fx_ingest.flatten_usable(classified)
-    todo = U.pending(spark, table, batch)
-    starts = todo.groupBy("payload_id").agg(F.min("ingested_at").alias("_s")).orderBy("_s", "payload_id")
-    # One row per pending payload, in time order.
-    order = [r.payload_id for r in starts.select("payload_id").collect()]
     result = LoadResult()
-    if not order:
-        done = U.merged_batches(spark, table).limit(1).count()
-        if not done:
-            raise NoUsableRatesError("no landed payload yielded a usable rate entry")
+    if not order and not done:
+        raise NoUsableRatesError("no landed payload yielded a usable rate entry")
     for n, group in enumerate(_commit_groups(order, payloads_per_commit)):
         if max_commits is not None and n >= max_commits:
             break
-        rows = todo if len(group) == len(order) else todo.filter(F.col("payload_id").isin(group))
+        rows = U.only_batches(spark, batch, "payload_id", group)
         U.upsert(spark, table, rows.select(*schemas.RAW_RATE_COLUMNS, "payload_id"), batch_ids=group)
         result.merged.extend(group)
         result.commits += 1
+    classified.unpersist()
     run_checks(spark, {"raw_exchange_rates": raw_rates_view(spark, root)}, quality.RAW_RATE_CHECKS,
                os.path.join(root, "checks", "raw_exchange_rates"))
     return result

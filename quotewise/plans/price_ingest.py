@@ -81,21 +81,27 @@ def pair_counts(bar_feed: DataFrame) -> DataFrame:
     requested window, so no task sees an unbounded group.
     """
     return (
-        bar_feed.select("load_id", "ticker", "trade_date", _has_close(bar_feed).alias("_close"))
+        bar_feed.select("load_id", "ticker", "trade_date", "ingested_at", _has_close(bar_feed).alias("_close"))
         .repartition("load_id", "ticker")
         .dropDuplicates(list(LOAD_BAR_KEY))
         .groupBy("load_id", "ticker")
-        .agg(F.count(F.lit(1)).alias("landed"), F.count_if("_close").alias("with_close"))
+        .agg(
+            F.count(F.lit(1)).alias("landed"),
+            F.count_if("_close").alias("with_close"),
+            F.min("ingested_at").alias("first_ingested_at"),
+        )
     )
 
 
-def ingest_audit(fetch_log: DataFrame, bar_feed: DataFrame) -> DataFrame:
+def ingest_audit(fetch_log: DataFrame, bar_feed: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """One row per fetch request: ERROR, WARNING (no bars landed) or OK, and rows loaded.
 
     ``row_count`` equals the number of ``ingest_prices`` rows of the pair.
+    ``pairs`` may pass in an already computed ``pair_counts(bar_feed)``.
     """
+    pairs = pair_counts(bar_feed) if pairs is None else pairs
     j = fetch_log.select("request_id", "load_id", "ticker", "error_text").join(
-        pair_counts(bar_feed), ["load_id", "ticker"], "left"
+        pairs.select("load_id", "ticker", "landed", "with_close"), ["load_id", "ticker"], "left"
     )
     failed = F.col("error_text").isNotNull()
     status = (
@@ -113,20 +119,31 @@ def ingest_audit(fetch_log: DataFrame, bar_feed: DataFrame) -> DataFrame:
     )
 
 
-def price_load_guard(fetch_log: DataFrame, bar_feed: DataFrame) -> DataFrame:
+def loaded_pairs(fetch_log: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(load_id, ticker) pairs that yield ``ingest_prices`` rows: not failed, some bar with a close."""
+    return pairs.filter(F.col("with_close") > 0).join(
+        failed_requests(fetch_log), ["load_id", "ticker"], "left_anti"
+    )
+
+
+def loads_with_rows(fetch_log: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Loads that yield ``ingest_prices`` rows, with their earliest ``ingested_at``."""
+    return (
+        loaded_pairs(fetch_log, pairs)
+        .groupBy("load_id")
+        .agg(F.min("first_ingested_at").alias("load_start"))
+    )
+
+
+def price_load_guard(fetch_log: DataFrame, bar_feed: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Per requested load: tickers requested, tickers loaded, and whether it may be written.
 
     A ticker is loaded when its fetch did not fail and at least one of its
     bars has a close, i.e. when it has ``ingest_prices`` rows.
     """
+    pairs = pair_counts(bar_feed) if pairs is None else pairs
     requested = fetch_log.groupBy("load_id").agg(F.count_distinct("ticker").alias("requested"))
-    loaded = (
-        pair_counts(bar_feed)
-        .filter(F.col("with_close") > 0)
-        .join(failed_requests(fetch_log), ["load_id", "ticker"], "left_anti")
-        .groupBy("load_id")
-        .agg(F.count(F.lit(1)).alias("loaded"))
-    )
+    loaded = loaded_pairs(fetch_log, pairs).groupBy("load_id").agg(F.count(F.lit(1)).alias("loaded"))
     n = F.coalesce(F.col("loaded"), F.lit(0)).cast("long")
     return requested.join(loaded, "load_id", "left").select(
         "load_id",

@@ -320,10 +320,20 @@ def approx_sector_stock_count(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_feed_key_count(bar_feed: DataFrame, rsd: float = 0.003) -> DataFrame:
-    """Exact landed rows and an approximate count of distinct (ticker, trade_date) keys."""
+def approx_feed_key_count(bar_feed: DataFrame, buckets: int = 64, rsd: float = 0.02) -> DataFrame:
+    """Exact landed rows and an approximate count of distinct (ticker, trade_date) keys.
+
+    Keys are split into ``buckets`` by their hash and each bucket gets its own
+    HyperLogLog++ sketch; the estimates are summed. Independent bucket errors
+    average out, so the total's relative error is about ``rsd / sqrt(buckets)``
+    while every sketch stays small (a single high-precision sketch is far
+    slower to build and merge).
+    """
     key = F.xxhash64(F.col("ticker"), F.col("trade_date"))
-    return bar_feed.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct(key, rsd).cast("long").alias("approx_keys"),
+    per_bucket = bar_feed.groupBy(F.pmod(key, F.lit(buckets)).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.approx_count_distinct(key, rsd).alias("_keys")
+    )
+    return per_bucket.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce(F.sum("_keys"), F.lit(0)).cast("long").alias("approx_keys"),
     )

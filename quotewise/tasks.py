@@ -3,15 +3,17 @@
 Each task reads the four landed tables under ``landing_root`` and returns its
 result as a DataFrame. Tasks that store tables write them under a workspace in
 the session's checkpoint folder (``spark.checkpoint.dir``), which on a cluster
-is shared storage: ``<checkpoint dir>/quotewise/<landing digest>/<task>/``.
-The checkpoint folder Spark creates is unique per application, so runs never
-see each other's tables.
+is shared storage: ``<checkpoint dir>/quotewise/<landing digest>/<task>-<run>/``.
+Each call gets its own run folder, so calls never see each other's tables;
+the incremental jobs in ``quotewise.plans.jobs`` take an explicit root to
+resume into.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +30,10 @@ LOOKBACK_DAYS = 730
 
 
 def workspace(spark: SparkSession, landing_root: str, task: str) -> str:
-    """Folder for the tables a task stores, inside the session's checkpoint folder."""
+    """A fresh folder for the tables one run of a task stores, in the session's checkpoint folder."""
     base = U.ensure_checkpoint_dir(spark)
     digest = hashlib.sha1(os.path.abspath(landing_root).encode()).hexdigest()[:12]
-    return os.path.join(base, "quotewise", digest, task)
+    return os.path.join(base, "quotewise", digest, f"{task}-{uuid.uuid4().hex[:12]}")
 
 
 def chain(spark: SparkSession, landing_root: str) -> Chain:
