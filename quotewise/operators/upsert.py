@@ -124,8 +124,9 @@ def upsert(spark: SparkSession, table: KeyedTable, batch: DataFrame, batch_ids:
     """
     rows = batch.withColumn(table.partition_column, table.partition_of).select(*table.columns)
     if not table_exists(spark, table.path, table.schema):
-        # First commit: nothing to merge with, so no partition list is needed.
-        write_partitions(latest_per_key(rows, table.keys, table.order), table)
+        # First commit: nothing to merge with, so no partition list is needed
+        # and the table is written in one plain overwrite.
+        write_partitions(latest_per_key(rows, table.keys, table.order), table, dynamic=False)
         touched_count = -1
     else:
         touched = [r[0] for r in rows.select(table.partition_column).distinct().collect()]

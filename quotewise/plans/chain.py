@@ -48,8 +48,13 @@ class Chain:
 
     @cached_property
     def raw_prices_merged(self) -> DataFrame:
-        """Raw price rows with the ``load_id`` that wrote them."""
-        return merge_price_batches(self.price_batch)
+        """Raw price rows with the ``load_id`` that wrote them.
+
+        Merged straight from the kept bars: the latest-row rule ignores copies,
+        and its partial aggregation drops them (and superseded refetches)
+        inside each map task, before the shuffle.
+        """
+        return merge_price_batches(price_ingest.kept_bars(self.landed.bar_feed, self.landed.fetch_log))
 
     @cached_property
     def raw_prices(self) -> DataFrame:
@@ -65,7 +70,13 @@ class Chain:
 
     @cached_property
     def raw_rates(self) -> DataFrame:
-        return merge_rate_batches(self.rate_batch).select(*schemas.RAW_RATE_COLUMNS)
+        """Raw rate rows, hash-partitioned by ``rate_date``.
+
+        The merge, the cross-rate window and the daily distinct all group by
+        ``rate_date`` first, so one shuffle serves the whole rate chain. A date
+        holds one row per payload and currency, bounded by the payloads landed.
+        """
+        return merge_rate_batches(self.rate_batch.repartition("rate_date")).select(*schemas.RAW_RATE_COLUMNS)
 
     # staging
     @cached_property

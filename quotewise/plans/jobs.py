@@ -100,11 +100,6 @@ def _replace(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _replace_keyed_log(df: DataFrame, path: str, partition: str) -> None:
-    """Overwrite only the partitions present in ``df`` (re-runs replace their own rows)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
-
-
 def _commit_groups(ordered_ids: Sequence[int], per_commit: int | None) -> list[list[int]]:
     ids = list(ordered_ids)
     if not ids:
@@ -127,7 +122,8 @@ def price_ingest_job(
 ) -> LoadResult:
     """Normalise landed loads, guard them, and upsert the new ones into the raw price table.
 
-    Steps: per-request audit and per-load guard are written under ``logs/``;
+    Steps: per-request audit and per-load guard are written under ``logs/``
+    (one pass over the feed serves both);
     a load whose guard fails is never written and raises ``LoadGuardError``
     (``on_failed_load="raise"`` raises before any write; ``"skip"`` records the
     error in the result and lets the other loads proceed). Loads already in the
@@ -143,8 +139,9 @@ def price_ingest_job(
     try:
         audit = price_ingest.ingest_audit(landed.fetch_log, landed.bar_feed, pairs)
         guard = price_ingest.price_load_guard(landed.fetch_log, landed.bar_feed, pairs)
-        _replace_keyed_log(audit, os.path.join(root, "logs", "ingest_audit"), "load_id")
-        _replace_keyed_log(guard, os.path.join(root, "logs", "price_load_guard"), "load_id")
+        # Both logs cover every landed load, so each run replaces them whole.
+        _replace(audit, os.path.join(root, "logs", "ingest_audit"))
+        _replace(guard, os.path.join(root, "logs", "price_load_guard"))
         # One row per load: bounded by the number of loads in the landing area.
         verdicts = guard.select("load_id", "requested", "passes").collect()
         loads = price_ingest.loads_with_rows(landed.fetch_log, pairs).collect()
@@ -157,7 +154,7 @@ def price_ingest_job(
 
     done = U.merged_ids(spark, table)
     order = [r.load_id for r in sorted(loads, key=lambda r: (r.load_start, r.load_id)) if r.load_id not in done]
-    batch = price_ingest.ingest_prices(landed.bar_feed, landed.fetch_log)
+    batch = price_ingest.kept_bars(landed.bar_feed, landed.fetch_log)
     for n, group in enumerate(_commit_groups(order, loads_per_commit)):
         if max_commits is not None and n >= max_commits:
             break
@@ -225,7 +222,8 @@ def fx_ingest_job(
 
 def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: list, path: str) -> DataFrame:
     """Evaluate ``checks``, store the report at ``path`` and return it as stored."""
-    _replace(quality.report(tables, checks), path)
+    # A few dozen rows: one file keeps the declared order of the checks.
+    _replace(quality.report(tables, checks).coalesce(1), path)
     return spark.read.schema(schemas.CHECK_REPORT).parquet(path)
 
 
@@ -247,18 +245,19 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
-def read_model(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_model(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """A model table as stored (the fact without its month partition column)."""
-    df = spark.read.parquet(table_path(root, name))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    df = reader.parquet(table_path(root, name))
     if name == "fact_daily_prices":
         return df.select(*schemas.FACT_COLUMNS)
     return df
 
 
 def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Replace a model table in full and return it as stored."""
+    """Replace a model table in full and return it as stored (read with the schema it was written with)."""
     _replace(df, table_path(root, name))
-    return read_model(df.sparkSession, root, name)
+    return read_model(df.sparkSession, root, name, df.schema)
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
@@ -312,7 +311,8 @@ def build_models(spark: SparkSession, landed: Landed, root: str) -> dict[str, Da
         out["stg_stock_prices"], out["dim_companies"], models.fx_daily_rate(out["stg_exchange_rates"])
     )
     write_fact(fact, table_path(root, "fact_daily_prices"))
-    out["fact_daily_prices"] = read_model(spark, root, "fact_daily_prices")
+    stored_schema = T.StructType(list(fact.schema.fields) + [T.StructField("trade_month", T.StringType())])
+    out["fact_daily_prices"] = read_model(spark, root, "fact_daily_prices", stored_schema)
     return out
 
 
@@ -347,9 +347,22 @@ def daily_refresh(spark: SparkSession, landed: Landed, root: str) -> DataFrame:
     tables.update(build_models(spark, landed, root))
     tables.update(build_analytics(spark, root, tables["fact_daily_prices"]))
     report = run_checks(spark, tables, quality.ALL_CHECKS, os.path.join(root, "checks", "quality_report"))
-    names = ["raw_stock_prices", "raw_exchange_rates", *MODEL_TABLES, "quality_report"]
-    counts = [tables[n].count() if n != "quality_report" else report.count() for n in names]
-    return spark.createDataFrame(list(zip(names, counts)), "table_name string, row_count long")
+    tables["quality_report"] = report
+    return row_counts(tables, ["raw_stock_prices", "raw_exchange_rates", *MODEL_TABLES, "quality_report"])
+
+
+def row_counts(tables: dict[str, DataFrame], names: Sequence[str]) -> DataFrame:
+    """One row per named table with its row count, computed in one job."""
+    parts = [tables[n].select(F.lit(i).alias("_i"), F.lit(n).alias("table_name")) for i, n in enumerate(names)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return (
+        out.groupBy("_i", "table_name")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .orderBy("_i")
+        .select("table_name", "row_count")
+    )
 
 
 def marts_build_and_test(spark: SparkSession, landed: Landed, root: str) -> DataFrame:

@@ -55,19 +55,26 @@ def normalise_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def ingest_prices(bar_feed: DataFrame, fetch_log: DataFrame) -> DataFrame:
-    """Raw price batch rows of every landed load.
+def kept_bars(bar_feed: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Normalised landed bars that survive ingestion, copies not yet removed.
 
     Bars of a failed (load, ticker) fetch are dropped whole, even when some
-    landed; bars without a close are dropped; copies of a landed row count once.
-    Nothing else is filtered. The result is hash-partitioned by
-    ``(ticker, trade_date)`` so the per-bar merges that follow reuse it.
+    landed; bars without a close are dropped. Nothing else is filtered.
     """
     kept = bar_feed.filter(_has_close(bar_feed)).join(
         failed_requests(fetch_log), ["load_id", "ticker"], "left_anti"
     )
+    return normalise_bars(kept).select(*schemas.PRICE_BATCH_COLUMNS)
+
+
+def ingest_prices(bar_feed: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Raw price batch rows of every landed load, copies of a landed row counted once.
+
+    The result is hash-partitioned by ``(ticker, trade_date)`` so the per-bar
+    diagnostics that follow (revisions, merge replay) reuse it.
+    """
     return (
-        normalise_bars(kept)
+        kept_bars(bar_feed, fetch_log)
         .repartition(*BAR_KEY)
         .dropDuplicates(list(LOAD_BAR_KEY))
         .select(*schemas.PRICE_BATCH_COLUMNS)
