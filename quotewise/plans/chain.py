@@ -36,10 +36,21 @@ def merge_rate_batches(batch: DataFrame) -> DataFrame:
 
 
 class Chain:
-    """Every model of the project over one set of landed inputs."""
+    """Every model of the project over one set of landed inputs.
 
-    def __init__(self, landed: Landed):
+    With ``materialize=True`` the three nodes most of the chain hangs off (raw
+    prices, raw rates and the fact) are written once with a reliable
+    ``checkpoint()`` to the session's checkpoint folder. Queries that read
+    many tables of the chain at once, such as the check reports, then scan
+    those instead of recomputing the merges for every table.
+    """
+
+    def __init__(self, landed: Landed, materialize: bool = False):
         self.landed = landed
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
 
     # ingestion
     @cached_property
@@ -58,7 +69,7 @@ class Chain:
 
     @cached_property
     def raw_prices(self) -> DataFrame:
-        return self.raw_prices_merged.select(*schemas.RAW_PRICE_COLUMNS)
+        return self._keep(self.raw_prices_merged.select(*schemas.RAW_PRICE_COLUMNS))
 
     @cached_property
     def classified_payloads(self) -> DataFrame:
@@ -76,7 +87,8 @@ class Chain:
         ``rate_date`` first, so one shuffle serves the whole rate chain. A date
         holds one row per payload and currency, bounded by the payloads landed.
         """
-        return merge_rate_batches(self.rate_batch.repartition("rate_date")).select(*schemas.RAW_RATE_COLUMNS)
+        merged = merge_rate_batches(self.rate_batch.repartition("rate_date"))
+        return self._keep(merged.select(*schemas.RAW_RATE_COLUMNS))
 
     # staging
     @cached_property
@@ -102,7 +114,7 @@ class Chain:
 
     @cached_property
     def fact_daily_prices(self) -> DataFrame:
-        return models.fact_daily_prices(self.stg_stock_prices, self.dim_companies, self.fx_daily_rate)
+        return self._keep(models.fact_daily_prices(self.stg_stock_prices, self.dim_companies, self.fx_daily_rate))
 
     # analytics
     @cached_property

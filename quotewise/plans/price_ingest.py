@@ -180,11 +180,12 @@ def load_summary(audit: DataFrame, fetch_log: DataFrame) -> DataFrame:
 def duplicate_feed_rows(bar_feed: DataFrame) -> DataFrame:
     """Landed rows stored more than once within one load, with their number of copies.
 
-    Rows compare on every column; grouping treats NULL as equal to NULL and NaN
-    as equal to NaN.
+    The feed guarantees that rows equal in (load_id, ticker, trade_date) are
+    copies of each other, so grouping on those three columns counts copies of
+    whole rows while shuffling three columns instead of the whole feed.
     """
     return (
-        bar_feed.groupBy(*bar_feed.columns)
+        bar_feed.groupBy(*LOAD_BAR_KEY)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
         .select("ticker", "trade_date", "load_id", "copies")

@@ -36,8 +36,8 @@ def workspace(spark: SparkSession, landing_root: str, task: str) -> str:
     return os.path.join(base, "quotewise", digest, f"{task}-{uuid.uuid4().hex[:12]}")
 
 
-def chain(spark: SparkSession, landing_root: str) -> Chain:
-    return Chain(load_landed(spark, landing_root))
+def chain(spark: SparkSession, landing_root: str, materialize: bool = False) -> Chain:
+    return Chain(load_landed(spark, landing_root), materialize)
 
 
 # --- ingestion ----------------------------------------------------------------------
@@ -173,7 +173,8 @@ def volume_stats(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def _checks(spark: SparkSession, landing_root: str, checks: list) -> DataFrame:
-    return quality.report(chain(spark, landing_root).tables(), checks)
+    """Evaluate ``checks`` over the chain, its shared nodes checkpointed once."""
+    return quality.report(chain(spark, landing_root, materialize=True).tables(), checks)
 
 
 def check_not_null(spark: SparkSession, landing_root: str) -> DataFrame:
