@@ -196,6 +196,26 @@ def ticker_history_span(staged: DataFrame) -> DataFrame:
     )
 
 
+def rolling_volatility(staged: DataFrame, bars: int = 20) -> DataFrame:
+    """Per staged bar, the sample deviation of the ticker's daily returns over its last ``bars`` bars.
+
+    The frame is the current bar and the ``bars - 1`` valid bars before it
+    (trading days, not calendar days); NULL returns are skipped, and the
+    deviation is NULL with fewer than two returns in the frame. Rounded to 4
+    places, halves away from zero. The window runs per ticker over one row per
+    trading day, so a task's share is bounded by the calendar.
+    """
+    w = Window.partitionBy("ticker").orderBy("trade_date").rowsBetween(-(bars - 1), 0)
+    ret = F.col("daily_return_pct")
+    return staged.select(
+        "ticker",
+        "trade_date",
+        "daily_return_pct",
+        F.count(ret).over(w).alias("window_returns"),
+        round_half_away(F.stddev_samp(ret).over(w), 4).alias("rolling_volatility_pct"),
+    )
+
+
 def stock_monthly_performance(staged: DataFrame) -> DataFrame:
     """Per stock and month: mean daily return, trading days and volume."""
     rows = staged.filter(F.col("daily_return_pct").isNotNull())

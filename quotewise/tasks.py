@@ -347,6 +347,10 @@ def ticker_history_span(spark: SparkSession, landing_root: str) -> DataFrame:
     return reports.ticker_history_span(chain(spark, landing_root).stg_stock_prices)
 
 
+def rolling_volatility(spark: SparkSession, landing_root: str) -> DataFrame:
+    return reports.rolling_volatility(chain(spark, landing_root).stg_stock_prices)
+
+
 def stock_monthly_performance(spark: SparkSession, landing_root: str) -> DataFrame:
     return reports.stock_monthly_performance(chain(spark, landing_root).stg_stock_prices)
 

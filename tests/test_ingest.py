@@ -132,3 +132,20 @@ def test_payload_validation_and_flattening(spark):
         (2, "MYR"): ("EUR", 4.6),
         (2, "USD"): ("EUR", 1.04),
     }
+
+
+def test_company_list_csv_is_read_as_text(spark, scratch):
+    # A made-up company list in its hand-kept CSV form.
+    path = f"{scratch}/companies.csv"
+    with open(path, "w") as f:
+        f.write("ticker,company_name,sector,subsector,market_cap_category,is_shariah_compliant\n")
+        f.write('000123.XB ,"Alpha & Omega (M) Bhd, formerly Beta",Financials,Banking,Mid-Cap,Y\n')
+        f.write("000124.XB,Ñandú Berhad, energy ,,Large Cap,\n")
+    from quotewise.plans import models
+    from quotewise.sources.landed import read_company_csv
+
+    rows = [tuple(r) for r in models.stg_components(read_company_csv(spark, path)).collect()]
+    assert rows == [
+        ("000123.XB ", "Alpha & Omega (M) Bhd, formerly Beta", "Financials", "Banking", "Mid-Cap", "Y"),
+        ("000124.XB", "Ñandú Berhad", " energy ", None, "Large Cap", None),
+    ]
