@@ -18,7 +18,8 @@ table project it away with ``raw_prices_view``/``raw_rates_view``.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,18 @@ class LoadResult:
     commits: int = 0
 
 
+def run_parallel(*steps: Callable[[], object]) -> list:
+    """Run independent steps from driver threads so their Spark jobs overlap.
+
+    Each step is a full Spark action (a write or a small collect); the threads
+    only submit jobs, no rows pass through them. Results come back in order,
+    and the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def _replace(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -137,14 +150,17 @@ def price_ingest_job(
     table = raw_prices_table(root)
     pairs = price_ingest.pair_counts(landed.bar_feed).persist()
     try:
+        pairs.count()  # fill the cache once before the steps below read it concurrently
         audit = price_ingest.ingest_audit(landed.fetch_log, landed.bar_feed, pairs)
         guard = price_ingest.price_load_guard(landed.fetch_log, landed.bar_feed, pairs)
         # Both logs cover every landed load, so each run replaces them whole.
-        _replace(audit, os.path.join(root, "logs", "ingest_audit"))
-        _replace(guard, os.path.join(root, "logs", "price_load_guard"))
-        # One row per load: bounded by the number of loads in the landing area.
-        verdicts = guard.select("load_id", "requested", "passes").collect()
-        loads = price_ingest.loads_with_rows(landed.fetch_log, pairs).collect()
+        # The collects return one row per load: bounded by the loads landed.
+        _, _, verdicts, loads = run_parallel(
+            lambda: _replace(audit, os.path.join(root, "logs", "ingest_audit")),
+            lambda: _replace(guard, os.path.join(root, "logs", "price_load_guard")),
+            lambda: guard.select("load_id", "requested", "passes").collect(),
+            lambda: price_ingest.loads_with_rows(landed.fetch_log, pairs).collect(),
+        )
     finally:
         pairs.unpersist()
     failing = sorted((r.load_id, r.requested) for r in verdicts if not r.passes)
@@ -295,17 +311,21 @@ def partitioned_fact_write(spark: SparkSession, fact: DataFrame, path: str) -> D
 
 
 def build_models(spark: SparkSession, landed: Landed, root: str) -> dict[str, DataFrame]:
-    """Rebuild every model table from the stored raw tables; returns the stored tables.
+    """Rebuild every staging and mart table from the stored raw tables; returns the stored tables.
 
     Each table is written before its dependants read it, so every step reads
-    short lineage from storage and a stopped run simply starts again.
+    short lineage from storage and a stopped run simply starts again. The
+    three staging tables are independent and are written concurrently.
     """
     raw_p = raw_prices_view(spark, root)
     raw_r = raw_rates_view(spark, root)
-    out: dict[str, DataFrame] = {}
-    out["stg_components"] = replace_table(models.stg_components(landed.listed_companies), root, "stg_components")
-    out["stg_stock_prices"] = replace_table(models.stg_stock_prices(raw_p), root, "stg_stock_prices")
-    out["stg_exchange_rates"] = replace_table(models.stg_exchange_rates(raw_r), root, "stg_exchange_rates")
+    names = ("stg_components", "stg_stock_prices", "stg_exchange_rates")
+    built = run_parallel(
+        lambda: replace_table(models.stg_components(landed.listed_companies), root, names[0]),
+        lambda: replace_table(models.stg_stock_prices(raw_p), root, names[1]),
+        lambda: replace_table(models.stg_exchange_rates(raw_r), root, names[2]),
+    )
+    out = dict(zip(names, built))
     out["dim_companies"] = replace_table(models.dim_companies(out["stg_components"]), root, "dim_companies")
     fact = models.fact_daily_prices(
         out["stg_stock_prices"], out["dim_companies"], models.fx_daily_rate(out["stg_exchange_rates"])
@@ -317,12 +337,14 @@ def build_models(spark: SparkSession, landed: Landed, root: str) -> dict[str, Da
 
 
 def build_analytics(spark: SparkSession, root: str, fact: DataFrame) -> dict[str, DataFrame]:
-    out = {}
-    out["sector_performance_monthly"] = replace_table(models.sector_performance_monthly(fact), root,
-                                                      "sector_performance_monthly")
-    out["fx_impact_analysis"] = replace_table(models.fx_impact_analysis(fact), root, "fx_impact_analysis")
-    out["volatility_signals"] = replace_table(models.volatility_signals(fact), root, "volatility_signals")
-    return out
+    """Replace the three analysis tables, computed concurrently from the stored fact."""
+    names = ("sector_performance_monthly", "fx_impact_analysis", "volatility_signals")
+    built = run_parallel(
+        lambda: replace_table(models.sector_performance_monthly(fact), root, names[0]),
+        lambda: replace_table(models.fx_impact_analysis(fact), root, names[1]),
+        lambda: replace_table(models.volatility_signals(fact), root, names[2]),
+    )
+    return dict(zip(names, built))
 
 
 def store_rejected_bars(spark: SparkSession, landed: Landed, raw_prices: DataFrame, path: str) -> DataFrame:
@@ -341,14 +363,20 @@ def daily_refresh(spark: SparkSession, landed: Landed, root: str) -> DataFrame:
     tables are upserted (idempotent), the rest replaced in full, so a rerun, or
     a run started again after a stop, ends with the same tables.
     """
-    price_ingest_job(spark, landed, root, on_failed_load="skip")
-    fx_ingest_job(spark, landed.fx_payloads, root)
+    run_parallel(
+        lambda: price_ingest_job(spark, landed, root, on_failed_load="skip"),
+        lambda: fx_ingest_job(spark, landed.fx_payloads, root),
+    )
     tables = {"raw_stock_prices": raw_prices_view(spark, root), "raw_exchange_rates": raw_rates_view(spark, root)}
     tables.update(build_models(spark, landed, root))
     tables.update(build_analytics(spark, root, tables["fact_daily_prices"]))
-    report = run_checks(spark, tables, quality.ALL_CHECKS, os.path.join(root, "checks", "quality_report"))
-    tables["quality_report"] = report
-    return row_counts(tables, ["raw_stock_prices", "raw_exchange_rates", *MODEL_TABLES, "quality_report"])
+    names = ["raw_stock_prices", "raw_exchange_rates", *MODEL_TABLES]
+    _, counts = run_parallel(
+        lambda: run_checks(spark, tables, quality.ALL_CHECKS, os.path.join(root, "checks", "quality_report")),
+        lambda: row_counts(tables, names).collect(),
+    )
+    rows = [(r.table_name, r.row_count) for r in counts] + [("quality_report", len(quality.ALL_CHECKS))]
+    return spark.createDataFrame(rows, "table_name string, row_count long")
 
 
 def row_counts(tables: dict[str, DataFrame], names: Sequence[str]) -> DataFrame:
@@ -366,13 +394,17 @@ def row_counts(tables: dict[str, DataFrame], names: Sequence[str]) -> DataFrame:
 
 
 def marts_build_and_test(spark: SparkSession, landed: Landed, root: str) -> DataFrame:
-    """Rebuild the staging and mart tables, then run their 23 column tests on the stored tables."""
+    """Rebuild the staging and mart tables, then run their 23 column tests on the stored tables.
+
+    The raw tables under ``root`` must have been loaded (``price_ingest_job``,
+    ``fx_ingest_job``).
+    """
     tables = build_models(spark, landed, root)
     return run_checks(spark, tables, quality.MARTS_CHECKS, os.path.join(root, "checks", "marts"))
 
 
 def incremental_price_merge(
-    spark: SparkSession, landed: Landed, root: str, loads_per_commit: int | None = 8, max_commits: int | None = None
+    spark: SparkSession, landed: Landed, root: str, loads_per_commit: int | None = 16, max_commits: int | None = None
 ) -> DataFrame:
     """Merge the landed loads not yet in the raw price table's ledger, a few loads per commit.
 
@@ -388,7 +420,7 @@ def incremental_fx_merge(
     spark: SparkSession,
     fx_payloads: DataFrame,
     root: str,
-    payloads_per_commit: int | None = 8,
+    payloads_per_commit: int | None = 16,
     max_commits: int | None = None,
 ) -> DataFrame:
     """Merge the usable payloads not yet in the raw rate table's ledger; returns the table afterwards."""

@@ -208,8 +208,10 @@ def quality_report(spark: SparkSession, landing_root: str) -> DataFrame:
 def marts_build_and_test(spark: SparkSession, landing_root: str) -> DataFrame:
     root = workspace(spark, landing_root, "marts_build_and_test")
     landed = load_landed(spark, landing_root)
-    jobs.price_ingest_job(spark, landed, root)
-    jobs.fx_ingest_job(spark, landed.fx_payloads, root)
+    jobs.run_parallel(
+        lambda: jobs.price_ingest_job(spark, landed, root),
+        lambda: jobs.fx_ingest_job(spark, landed.fx_payloads, root),
+    )
     return jobs.marts_build_and_test(spark, landed, root)
 
 
