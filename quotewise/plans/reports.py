@@ -332,6 +332,89 @@ def volatile_on_impact_days(fact: DataFrame, market: DataFrame, k: int = 10, imp
     )
 
 
+def sector_daily_returns(fact: DataFrame) -> DataFrame:
+    """Per sector and trading day, the equal-weight mean daily return (unrounded) and the stock-days."""
+    rows = fact.filter(F.col("daily_return_pct").isNotNull())
+    return rows.groupBy("sector", "trade_date").agg(
+        F.avg("daily_return_pct").alias("sector_return_pct"), F.count(F.lit(1)).alias("bars")
+    )
+
+
+def sector_drawdowns(fact: DataFrame) -> DataFrame:
+    """Per sector and calendar year, the deepest fall of the sector's equal-weight daily index.
+
+    The index compounds the sector's mean daily return from its first day
+    (``prod(1 + r / 100)``, summed as logarithms); the drawdown of a day is
+    the index against its running peak. Per year: the deepest drawdown in
+    percent, the day it was reached (earliest on ties) and the day of the peak
+    it is measured from, which may lie in an earlier year. Each sector's series
+    has one row per trading day, so the window is bounded by the calendar.
+    """
+    daily = sector_daily_returns(fact)
+    upto = Window.partitionBy("sector").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    level = daily.select(
+        "sector",
+        "trade_date",
+        F.exp(F.sum(F.log1p(F.col("sector_return_pct") / 100.0)).over(upto)).alias("_index"),
+    )
+    peaked = level.select(
+        "*",
+        F.max(F.struct("_index", F.col("trade_date").alias("_peak_date"))).over(upto).alias("_peak"),
+    )
+    dd = peaked.select(
+        "sector",
+        "trade_date",
+        F.year("trade_date").alias("year"),
+        ((F.col("_index") / F.col("_peak._index") - 1.0) * 100.0).alias("_dd"),
+        F.col("_peak._peak_date").alias("_peak_date"),
+    )
+    worst = F.min(F.struct("_dd", "trade_date", "_peak_date"))
+    return dd.groupBy("sector", "year").agg(worst.alias("_w"), F.count(F.lit(1)).alias("days")).select(
+        "sector",
+        "year",
+        round_half_away(F.col("_w._dd"), 4).alias("max_drawdown_pct"),
+        F.col("_w.trade_date").alias("trough_date"),
+        F.col("_w._peak_date").alias("peak_date"),
+        F.col("days").cast("long").alias("days"),
+    )
+
+
+def fx_lead_lag(fact: DataFrame, daily_rate: DataFrame, max_lag: int = 5) -> DataFrame:
+    """Correlation of each sector's daily return with the USD/MYR move ``lag`` rate days earlier.
+
+    Lag 0 pairs a trading day with the move into the same rate day; lag k with
+    the move k rate days before. Rate moves are a one-row-per-day series, so
+    spreading each move to the k days after it is bounded by the calendar and
+    the joined side is broadcast. Per (sector, lag): the number of paired days
+    and Pearson's correlation, NULL with fewer than two days or no variance.
+    """
+    moves = fx_moves(daily_rate)
+    w = Window.orderBy("rate_date")
+    wide = moves.select("rate_date", *[F.lag("move_pct", k).over(w).alias(f"_m{k}") for k in range(max_lag + 1)])
+    lagged = wide.select(
+        F.col("rate_date").alias("trade_date"),
+        F.explode(
+            F.array(*[F.struct(F.lit(k).alias("lag_days"), F.col(f"_m{k}").alias("move_pct")) for k in range(max_lag + 1)])
+        ).alias("_m"),
+    ).select("trade_date", "_m.lag_days", "_m.move_pct")
+    lagged = lagged.filter(F.col("move_pct").isNotNull())
+    pairs = sector_daily_returns(fact).join(F.broadcast(lagged), "trade_date")
+    y, x = F.col("sector_return_pct"), F.col("move_pct")
+    g = pairs.groupBy("sector", "lag_days").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.regr_sxx(y, x).alias("_sxx"),
+        F.regr_syy(y, x).alias("_syy"),
+        F.regr_sxy(y, x).alias("_sxy"),
+    )
+    ok = (F.col("days") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0)
+    return g.select(
+        "sector",
+        "lag_days",
+        F.col("days").cast("long").alias("days"),
+        F.when(ok, F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy"))).alias("correlation"),
+    )
+
+
 def approx_sector_stock_count(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct stocks per month and sector (HyperLogLog++, relative error ``rsd``)."""
     rows = fact.filter(F.col("daily_return_pct").isNotNull() & F.col("trade_date").isNotNull())

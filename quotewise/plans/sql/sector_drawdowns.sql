@@ -1,0 +1,23 @@
+, sector_days AS (
+  SELECT sector, trade_date, avg(daily_return_pct) AS r
+  FROM fact_daily_prices WHERE daily_return_pct IS NOT NULL GROUP BY sector, trade_date),
+levels AS (
+  SELECT sector, trade_date,
+    exp(sum(ln(1 + r / 100)) OVER (PARTITION BY sector ORDER BY trade_date ROWS UNBOUNDED PRECEDING)) AS idx
+  FROM sector_days),
+peaks AS (
+  SELECT *, max(idx) OVER (PARTITION BY sector ORDER BY trade_date ROWS UNBOUNDED PRECEDING) AS peak
+  FROM levels),
+marked AS (
+  SELECT p.*,
+    (SELECT max(q.trade_date) FROM peaks q
+     WHERE q.sector IS NOT DISTINCT FROM p.sector AND q.trade_date <= p.trade_date AND q.idx = p.peak) AS peak_date,
+    (idx / peak - 1) * 100 AS dd
+  FROM peaks p),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sector, year(trade_date) ORDER BY dd, trade_date) AS rn,
+    count(*) OVER (PARTITION BY sector, year(trade_date)) AS n
+  FROM marked)
+SELECT sector, year(trade_date) AS year, round(dd * 10000) / 10000 + 0.0 AS max_drawdown_pct,
+  trade_date AS trough_date, peak_date, CAST(n AS BIGINT) AS days
+FROM ranked WHERE rn = 1

@@ -376,6 +376,15 @@ def volatile_on_impact_days(spark: SparkSession, landing_root: str) -> DataFrame
     return reports.volatile_on_impact_days(fact, reports.fx_vs_market_return(fact))
 
 
+def sector_drawdowns(spark: SparkSession, landing_root: str) -> DataFrame:
+    return reports.sector_drawdowns(chain(spark, landing_root).fact_daily_prices)
+
+
+def fx_lead_lag(spark: SparkSession, landing_root: str) -> DataFrame:
+    c = chain(spark, landing_root)
+    return reports.fx_lead_lag(c.fact_daily_prices, c.fx_daily_rate)
+
+
 def approx_sector_stock_count(spark: SparkSession, landing_root: str) -> DataFrame:
     return reports.approx_sector_stock_count(chain(spark, landing_root).fact_daily_prices)
 
