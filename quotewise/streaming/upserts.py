@@ -117,26 +117,32 @@ def alert_batch_applier(spark: SparkSession, fetch_log: DataFrame, root: str, th
     """``foreachBatch`` function: merge bars, then recompute the alerts of the tickers they touch.
 
     A bar's return depends on the previous valid bar of its ticker, so a late or
-    corrected bar can change the alerts of later days. The alerts of every
-    touched ticker are recomputed from the stored raw table (one row per
-    trading day per ticker) and replace that ticker's stored alerts; the
-    others are kept. Alerts are stored in hash buckets of the ticker so a
-    micro-batch rewrites only the buckets it touches.
+    corrected bar can change the alerts of later days. The touched tickers (at
+    most one per listed company) are collected, only their raw rows are read
+    (a literal ``ticker IN (...)`` filter reaches the Parquet scan, and the
+    raw files are sorted by ticker, so untouched row groups are skipped), and
+    their alerts are recomputed over their whole history, one row per trading
+    day. Alerts live in hash buckets of the ticker; a touched bucket is
+    rewritten as its untouched tickers' alerts plus the recomputed ones, after
+    a checkpoint that cuts the lineage to the bucket being replaced.
     """
     prices = price_batch_applier(spark, fetch_log, root)
     path = alerts_path(root)
-    buckets = 64
-    bucket = F.pmod(F.xxhash64("ticker"), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64("ticker"), F.lit(ALERT_BUCKETS))
 
     def apply(bars: DataFrame, batch_id: int) -> None:
         prices(bars, batch_id)
-        touched = bars.select("ticker").distinct().withColumn("bucket", bucket)
-        raw = jobs.raw_prices_view(spark, root)
-        # Every ticker of a touched bucket is recomputed, so whole buckets can be replaced.
-        in_buckets = raw.withColumn("bucket", bucket).join(
-            F.broadcast(touched.select("bucket").distinct()), "bucket", "left_semi"
+        tickers = [r.ticker for r in bars.select("ticker").distinct().collect() if r.ticker is not None]
+        if not tickers:
+            return
+        raw = jobs.raw_prices_view(spark, root).filter(F.col("ticker").isin(tickers))
+        fresh = models.extreme_moves(models.stg_stock_prices(raw), threshold_pct).withColumn("bucket", bucket)
+        touched = spark.createDataFrame([(t,) for t in tickers], "ticker string").select(
+            "ticker", bucket.alias("bucket")
         )
-        fresh = models.extreme_moves(models.stg_stock_prices(in_buckets.drop("bucket")), threshold_pct)
+        kept = read_alerts_with_markers(spark, root).join(
+            F.broadcast(touched.select("bucket").distinct()), "bucket", "left_semi"
+        ).join(F.broadcast(touched.select("ticker")), "ticker", "left_anti")
         # One marker row (NULL ticker) per touched bucket, so a bucket whose
         # alerts all disappeared is still replaced; readers drop the markers.
         markers = touched.select("bucket").distinct().select(
@@ -146,7 +152,8 @@ def alert_batch_applier(spark: SparkSession, fetch_log: DataFrame, root: str, th
             F.lit(None).cast("double").alias("daily_return_pct"),
             "bucket",
         )
-        out = fresh.withColumn("bucket", bucket).unionByName(markers)
+        out = kept.filter(F.col("ticker").isNotNull()).unionByName(fresh).unionByName(markers)
+        out = out.checkpoint(eager=True)
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
     return apply
@@ -166,10 +173,22 @@ def stream_extreme_moves(
     return _start(bars, fn, checkpoint, "stream_extreme_moves", available_now)
 
 
+ALERT_SCHEMA = "ticker string, trade_date date, close_price double, daily_return_pct double, bucket long"
+ALERT_BUCKETS = 64
+
+
+def read_alerts_with_markers(spark: SparkSession, root: str) -> DataFrame:
+    """The stored alert rows with their bucket, marker rows included; empty before the first write."""
+    try:
+        return spark.read.schema(ALERT_SCHEMA).parquet(alerts_path(root))
+    except AnalysisException:
+        return spark.createDataFrame([], ALERT_SCHEMA)
+
+
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The current alert table: ticker, trade_date, close_price, daily_return_pct."""
     cols = ["ticker", "trade_date", "close_price", "daily_return_pct"]
     try:
-        return spark.read.parquet(alerts_path(root)).filter(F.col("ticker").isNotNull()).select(*cols)
+        return spark.read.schema(ALERT_SCHEMA).parquet(alerts_path(root)).filter(F.col("ticker").isNotNull()).select(*cols)
     except AnalysisException:
         return spark.createDataFrame([], "ticker string, trade_date date, close_price double, daily_return_pct double")
