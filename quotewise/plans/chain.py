@@ -81,13 +81,12 @@ class Chain:
 
     @cached_property
     def raw_rates(self) -> DataFrame:
-        """Raw rate rows, hash-partitioned by ``rate_date``.
+        """Raw rate rows: per (date, base, currency), the entry of the latest payload.
 
-        The merge, the cross-rate window and the daily distinct all group by
-        ``rate_date`` first, so one shuffle serves the whole rate chain. A date
-        holds one row per payload and currency, bounded by the payloads landed.
+        Every payload repeats the whole history, so one date is quoted by every
+        payload; the merge combines those quotes map-side before its shuffle.
         """
-        merged = merge_rate_batches(self.rate_batch.repartition("rate_date"))
+        merged = merge_rate_batches(self.rate_batch)
         return self._keep(merged.select(*schemas.RAW_RATE_COLUMNS))
 
     # staging

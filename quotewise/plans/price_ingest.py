@@ -11,9 +11,10 @@ This module turns that into:
 * ``duplicate_feed_rows`` and ``bar_revisions``, two views of feed quality;
 * ``merge_history``   what each load did to the raw table when replayed in order.
 
-Every step is one or two aggregations keyed on the bar's identity, so the work
-spreads over executors by ``(ticker, trade_date)`` and repeated bars are
-combined map-side.
+Every step is one or two aggregations keyed on the bar's identity. Each one
+combines map-side before its shuffle, so copies of a bar, or a ticker that is
+refetched by every load, are collapsed inside the map tasks instead of being
+sent whole to one reducer.
 """
 
 from __future__ import annotations
@@ -70,12 +71,11 @@ def kept_bars(bar_feed: DataFrame, fetch_log: DataFrame) -> DataFrame:
 def ingest_prices(bar_feed: DataFrame, fetch_log: DataFrame) -> DataFrame:
     """Raw price batch rows of every landed load, copies of a landed row counted once.
 
-    The result is hash-partitioned by ``(ticker, trade_date)`` so the per-bar
-    diagnostics that follow (revisions, merge replay) reuse it.
+    The de-duplication aggregates map-side before its shuffle, so a bar landed
+    many times never reaches one task as a crowd of copies.
     """
     return (
         kept_bars(bar_feed, fetch_log)
-        .repartition(*BAR_KEY)
         .dropDuplicates(list(LOAD_BAR_KEY))
         .select(*schemas.PRICE_BATCH_COLUMNS)
     )
@@ -84,19 +84,17 @@ def ingest_prices(bar_feed: DataFrame, fetch_log: DataFrame) -> DataFrame:
 def pair_counts(bar_feed: DataFrame) -> DataFrame:
     """Per landed (load_id, ticker): bars landed and bars with a close, copies counted once.
 
-    One shuffle on the pair; a pair holds at most one bar per day of the
-    requested window, so no task sees an unbounded group.
+    Copies are collapsed by an aggregation on the bar key first, which
+    combines map-side: however many copies of one bar land, each map task
+    sends at most one row per bar. Only then are bars counted per pair.
     """
-    return (
-        bar_feed.select("load_id", "ticker", "trade_date", "ingested_at", _has_close(bar_feed).alias("_close"))
-        .repartition("load_id", "ticker")
-        .dropDuplicates(list(LOAD_BAR_KEY))
-        .groupBy("load_id", "ticker")
-        .agg(
-            F.count(F.lit(1)).alias("landed"),
-            F.count_if("_close").alias("with_close"),
-            F.min("ingested_at").alias("first_ingested_at"),
-        )
+    bars = bar_feed.groupBy(*LOAD_BAR_KEY).agg(
+        F.max(_has_close(bar_feed)).alias("_close"), F.min("ingested_at").alias("_ingested")
+    )
+    return bars.groupBy("load_id", "ticker").agg(
+        F.count(F.lit(1)).alias("landed"),
+        F.count_if("_close").alias("with_close"),
+        F.min("_ingested").alias("first_ingested_at"),
     )
 
 

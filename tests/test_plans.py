@@ -52,9 +52,17 @@ def test_volume_baseline_reuses_ticker_partitioning(chain):
     assert len(re.findall(r"Exchange hashpartitioning\(ticker#\d+, trade_date#\d+, \d+\)", p)) == 1
 
 
-def test_rate_chain_shuffles_once(chain):
-    p = plan(chain.fx_daily_rate)
-    assert p.count("Exchange hashpartitioning") == 1
+def test_rate_merge_combines_before_shuffle(chain):
+    p = plan(chain.raw_rates)
+    assert "partial_max" in p
+
+
+def test_copies_collapse_before_pair_counts(spark, chain):
+    from quotewise.plans import price_ingest
+
+    p = plan(price_ingest.pair_counts(chain.landed.bar_feed))
+    # the first aggregation on the bar key has a map-side partial step
+    assert re.search(r"HashAggregate\(keys=\[load_id#\d+L, ticker#\d+, trade_date#\d+\], functions=\[partial_", p)
 
 
 def test_stored_fact_prunes_months(spark, chain, scratch):
