@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewise import schemas
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -110,7 +109,3 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
         "violations",
         (F.col("violations") == 0).alias("passed"),
     )
-
-
-def empty_report(spark) -> DataFrame:
-    return spark.createDataFrame([], schemas.CHECK_REPORT)
