@@ -396,11 +396,19 @@ def approx_feed_key_count(spark: SparkSession, landing_root: str) -> DataFrame:
 # --- streams --------------------------------------------------------------------------
 
 
+def _stream_source(landing_root: str, name: str) -> tuple[str, str | None]:
+    """Where a landed table's files arrive: its own folder, or its files in the landing root."""
+    folder = os.path.join(landing_root, name)
+    if os.path.isdir(folder):
+        return folder, None
+    return landing_root, f"{name}*"
+
+
 def stream_price_upsert(spark: SparkSession, landing_root: str) -> DataFrame:
     """Stream the landed bar files into the raw price table until caught up; return the table."""
     root = workspace(spark, landing_root, "stream_price_upsert")
     landed = load_landed(spark, landing_root)
-    bars = streams.read_bar_stream(spark, landing_root, pattern=f"{BAR_FEED}*")
+    bars = streams.read_bar_stream(spark, *_stream_source(landing_root, BAR_FEED))
     q = streams.stream_price_upsert(spark, bars, landed.fetch_log, root, os.path.join(root, "_stream"))
     q.awaitTermination()
     return jobs.raw_prices_view(spark, root)
@@ -409,7 +417,7 @@ def stream_price_upsert(spark: SparkSession, landing_root: str) -> DataFrame:
 def stream_fx_upsert(spark: SparkSession, landing_root: str) -> DataFrame:
     """Stream the landed payload files into the raw rate table until caught up; return the table."""
     root = workspace(spark, landing_root, "stream_fx_upsert")
-    payloads = streams.read_payload_stream(spark, landing_root, pattern=f"{FX_PAYLOADS}*")
+    payloads = streams.read_payload_stream(spark, *_stream_source(landing_root, FX_PAYLOADS))
     q = streams.stream_fx_upsert(spark, payloads, root, os.path.join(root, "_stream"))
     q.awaitTermination()
     return jobs.raw_rates_view(spark, root)
@@ -419,7 +427,7 @@ def stream_extreme_moves(spark: SparkSession, landing_root: str) -> DataFrame:
     """Stream the landed bar files and keep the extreme-move alerts current; return the alerts."""
     root = workspace(spark, landing_root, "stream_extreme_moves")
     landed = load_landed(spark, landing_root)
-    bars = streams.read_bar_stream(spark, landing_root, pattern=f"{BAR_FEED}*")
+    bars = streams.read_bar_stream(spark, *_stream_source(landing_root, BAR_FEED))
     q = streams.stream_extreme_moves(spark, bars, landed.fetch_log, root, os.path.join(root, "_stream"))
     q.awaitTermination()
     return streams.read_alerts(spark, root)
