@@ -415,8 +415,13 @@ def fx_lead_lag(fact: DataFrame, daily_rate: DataFrame, max_lag: int = 5) -> Dat
     )
 
 
-def approx_sector_stock_count(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct stocks per month and sector (HyperLogLog++, relative error ``rsd``)."""
+def approx_sector_stock_count(fact: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct stocks per month and sector (HyperLogLog++, relative error ``rsd``).
+
+    At ``rsd=0.02`` a sketch has 4,096 registers; a sector-month with up to a
+    few thousand stocks stays in the sketch's linear-counting range, where the
+    standard error is near 1%.
+    """
     rows = fact.filter(F.col("daily_return_pct").isNotNull() & F.col("trade_date").isNotNull())
     return rows.groupBy(year_month("trade_date").alias("year_month"), "sector").agg(
         F.approx_count_distinct("ticker", rsd).cast("long").alias("approx_stock_count")
