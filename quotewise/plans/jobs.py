@@ -113,6 +113,11 @@ def _replace(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _replace_load_partitions(df: DataFrame, path: str) -> None:
+    """Overwrite only the ``load_id`` partitions present in ``df``; a rerun replaces its own rows."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(path)
+
+
 def _commit_groups(ordered_ids: Sequence[int], per_commit: int | None) -> list[list[int]]:
     ids = list(ordered_ids)
     if not ids:
@@ -132,6 +137,7 @@ def price_ingest_job(
     on_failed_load: str = "skip",
     loads_per_commit: int | None = None,
     max_commits: int | None = None,
+    scope: str = "all",
 ) -> LoadResult:
     """Normalise landed loads, guard them, and upsert the new ones into the raw price table.
 
@@ -144,20 +150,39 @@ def price_ingest_job(
     loads are committed in time order, ``loads_per_commit`` at a time (all at
     once by default); ``max_commits`` stops early, as a stopped run would.
     The 13 raw price checks are written to ``checks/raw_stock_prices``.
+
+    ``scope="all"`` audits and considers every landed load. ``scope="pending"``
+    is the everyday mode for a landing area that keeps its history: the
+    loads requested in ``fetch_log`` but missing from the ledger are listed
+    first, and only their bars are read, through a literal ``load_id IN``
+    filter that prunes when the landing area is laid out by load. Bars of a
+    load with no request row at all are only seen with ``scope="all"``.
     """
     if on_failed_load not in ("skip", "raise"):
         raise ValueError("on_failed_load must be 'skip' or 'raise'")
+    if scope not in ("all", "pending"):
+        raise ValueError("scope must be 'all' or 'pending'")
     table = raw_prices_table(root)
+    if scope == "pending":
+        done = U.merged_ids(spark, table)
+        # One row per requested load: bounded by the loads landed.
+        ids = [r.load_id for r in landed.fetch_log.select("load_id").distinct().collect() if r.load_id not in done]
+        only = F.col("load_id").isin(ids)
+        landed = Landed(
+            landed.bar_feed.filter(only), landed.fetch_log.filter(only), landed.fx_payloads, landed.listed_companies
+        )
     pairs = price_ingest.pair_counts(landed.bar_feed).persist()
     try:
         pairs.count()  # fill the cache once before the steps below read it concurrently
         audit = price_ingest.ingest_audit(landed.fetch_log, landed.bar_feed, pairs)
         guard = price_ingest.price_load_guard(landed.fetch_log, landed.bar_feed, pairs)
-        # Both logs cover every landed load, so each run replaces them whole.
-        # The collects return one row per load: bounded by the loads landed.
+        # With scope "all" both logs cover every landed load and are replaced
+        # whole; with scope "pending" only the partitions of this run's loads
+        # are replaced. The collects return one row per load (bounded).
+        write_log = _replace if scope == "all" else _replace_load_partitions
         _, _, verdicts, loads = run_parallel(
-            lambda: _replace(audit, os.path.join(root, "logs", "ingest_audit")),
-            lambda: _replace(guard, os.path.join(root, "logs", "price_load_guard")),
+            lambda: write_log(audit, os.path.join(root, "logs", "ingest_audit")),
+            lambda: write_log(guard, os.path.join(root, "logs", "price_load_guard")),
             lambda: guard.select("load_id", "requested", "passes").collect(),
             lambda: price_ingest.loads_with_rows(landed.fetch_log, pairs).collect(),
         )

@@ -100,3 +100,15 @@ def test_fx_job_raises_without_usable_payloads(spark, scratch):
         jobs.fx_ingest_job(spark, df, scratch)
     rejected = spark.read.parquet(scratch + "/logs/rejected_payloads").collect()
     assert [(r.payload_id, r.verdict) for r in rejected] == [(1, "http_error")]
+
+
+def test_pending_scope_reads_only_new_loads(spark, scratch, data_dir):
+    landed = _landed(spark, data_dir)
+    full = scratch + "/full"
+    jobs.price_ingest_job(spark, landed, full)
+    daily = scratch + "/daily"
+    first = jobs.price_ingest_job(spark, landed, daily, loads_per_commit=3, max_commits=1, scope="pending")
+    rest = jobs.price_ingest_job(spark, landed, daily, scope="pending")
+    assert not set(first.merged) & set(rest.merged)
+    assert jobs.price_ingest_job(spark, landed, daily, scope="pending").merged == []
+    assert bag(jobs.raw_prices_view(spark, full).collect()) == bag(jobs.raw_prices_view(spark, daily).collect())
