@@ -113,9 +113,10 @@ def _replace(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _replace_load_partitions(df: DataFrame, path: str) -> None:
-    """Overwrite only the ``load_id`` partitions present in ``df``; a rerun replaces its own rows."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(path)
+def _replace_load_partitions(df: DataFrame, path: str, dynamic: bool) -> None:
+    """Write a per-load log partitioned by ``load_id``: all of it, or only the loads in ``df``."""
+    mode = "dynamic" if dynamic else "static"
+    df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("load_id").parquet(path)
 
 
 def _commit_groups(ordered_ids: Sequence[int], per_commit: int | None) -> list[list[int]]:
@@ -176,13 +177,14 @@ def price_ingest_job(
         pairs.count()  # fill the cache once before the steps below read it concurrently
         audit = price_ingest.ingest_audit(landed.fetch_log, landed.bar_feed, pairs)
         guard = price_ingest.price_load_guard(landed.fetch_log, landed.bar_feed, pairs)
-        # With scope "all" both logs cover every landed load and are replaced
-        # whole; with scope "pending" only the partitions of this run's loads
-        # are replaced. The collects return one row per load (bounded).
-        write_log = _replace if scope == "all" else _replace_load_partitions
+        # Logs are partitioned by load. With scope "all" they cover every
+        # landed load and are replaced whole; with scope "pending" only this
+        # run's load partitions are replaced. The collects return one row per
+        # load (bounded by the loads landed).
+        dynamic = scope == "pending"
         _, _, verdicts, loads = run_parallel(
-            lambda: write_log(audit, os.path.join(root, "logs", "ingest_audit")),
-            lambda: write_log(guard, os.path.join(root, "logs", "price_load_guard")),
+            lambda: _replace_load_partitions(audit, os.path.join(root, "logs", "ingest_audit"), dynamic),
+            lambda: _replace_load_partitions(guard, os.path.join(root, "logs", "price_load_guard"), dynamic),
             lambda: guard.select("load_id", "requested", "passes").collect(),
             lambda: price_ingest.loads_with_rows(landed.fetch_log, pairs).collect(),
         )
