@@ -318,13 +318,12 @@ def volatility_signals(
 ) -> DataFrame:
     """Stock-days with an extreme return, a volume spike or a wide range; one signal each.
 
-    The volume baseline of a ticker covers every fact row of that ticker. It is
-    computed as a window over ``ticker``, which the fact is already partitioned
-    by, so the baseline joins back without another shuffle.
+    The volume baseline of a ticker covers every fact row of that ticker
+    (``volume_stats``). The fact is already partitioned by ``ticker``, so the
+    baseline is aggregated and joined back without another shuffle.
     """
-    w = Window.partitionBy("ticker")
-    n, s1, s2 = (m.over(w) for m in _integer_moments("volume"))
-    avg_v, std_v = _mean_and_sd(n, s1, s2)
+    fact = fact.join(volume_stats(fact), "ticker", "left")
+    avg_v, std_v = F.col("avg_volume"), F.col("std_volume")
     ret = F.col("daily_return_pct")
     signal = (
         F.when(ret >= extreme_pct, "EXTREME_GAIN")
