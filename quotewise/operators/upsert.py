@@ -25,6 +25,8 @@ commit itself is not atomic across partitions, and one writer is assumed.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -151,12 +153,16 @@ def record_batches(spark: SparkSession, table: KeyedTable, batch_ids: Sequence[i
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when none is configured."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return conf
-    raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for checkpoints")
+    """The session's checkpoint folder.
+
+    A session that runs on one machine gets a temporary one if none is set; on a cluster that is an
+    error, because its machines don't share temporary folders.
+    """
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a folder that all machines share")
+        d = tempfile.mkdtemp(prefix="run-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
+    return d
