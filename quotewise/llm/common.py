@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from quotewise.operators.upsert import ensure_checkpoint_dir
+
 # A-Z to a-z; digits, letters and every byte of a non-ASCII character stay; the rest separates words.
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
@@ -23,9 +25,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir``, which all machines of a cluster share."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
