@@ -88,7 +88,7 @@ def chunks(documents: DataFrame, min_size: int, mean_size: int, max_size: int) -
 
 
 def repeated_passages(
-    documents: DataFrame, min_size: int = 32, mean_size: int = 64, max_size: int = 256, min_bytes: int = 64
+    documents: DataFrame, min_size: int = 32, mean_size: int = 64, max_size: int = 256, min_bytes: int = 128
 ) -> DataFrame:
     """Passages that an earlier document, or an earlier place of the same one, already holds.
 
@@ -96,7 +96,8 @@ def repeated_passages(
     chunk stays where it occurs first, in the document with the smallest id; its other occurrences are
     repeats. Repeats that touch are merged, and those of at least ``min_bytes`` bytes returned:
     (doc_id, start, end: in bytes of the UTF-8 text, first_doc_id: smallest document holding part of it).
-    A passage's first and last chunk reach beyond it, so up to a chunk at either end isn't reported.
+    A passage's first and last chunk reach beyond it, so up to a chunk at either end isn't reported; the
+    defaults find what is longer than about 50 words and leave single shared sentences alone.
 
     Null and empty texts and rows without an id have no passages. Rows that share an id count as one
     document. Only ``doc_id`` and ``text`` are read.
