@@ -1,8 +1,9 @@
 """Latest row per key, the rule behind every upsert in the project.
 
-Per key, the row with the greatest ordering columns wins. This is computed as a
-``max`` over a struct whose leading fields are the ordering columns, so Spark
-aggregates map-side before the shuffle: a key refreshed thousands of times
+Per key, the row with the greatest (time, batch id) wins. Both are packed into
+one number, by which ``max_by`` picks each column; unlike a ``max`` over a
+struct, Spark computes this by hashing, without sorting the rows. It aggregates
+map-side before the shuffle: a key refreshed thousands of times
 (a heavily refetched benchmark) is collapsed inside each map task rather than
 being sent whole to one reducer. The rule is associative, commutative and
 idempotent, which is what makes merges restartable: applying the same rows
@@ -12,26 +13,26 @@ again, or in any split, gives the same result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_WINNER = "__winner"
+# More than any 64-bit batch id, so the time decides first.
+_IDS = Decimal(10) ** 19
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep, for each ``keys`` value, the row with the greatest ``order`` tuple.
+    """Keep, for each ``keys`` value, the row with the greatest ``order``: a timestamp, then a batch id.
 
-    Ties on ``order`` are broken by the remaining columns, so the result is
-    deterministic. Column order of ``df`` is preserved.
+    Rows that tie on both are copies of each other. Nulls come first. Column order of ``df`` is preserved.
     """
-    keys = list(keys)
-    order = list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    winner = F.max(F.struct(*[F.col(c) for c in order + rest])).alias(_WINNER)
-    return df.groupBy(*keys).agg(winner).select(
-        *[F.col(c) if c in keys else F.col(f"{_WINNER}.{c}").alias(c) for c in df.columns]
-    )
+    time, batch = order
+    micros = F.coalesce(F.unix_micros(F.col(time).cast("timestamp")), F.lit(-(10**17))).cast("decimal(18,0)")
+    rank = (micros * F.lit(_IDS) + F.coalesce(batch, F.lit(-(2**62))).cast("decimal(19,0)")).cast("decimal(38,0)")
+    rest = [c for c in df.columns if c not in keys]
+    winner = df.withColumn("__rank", rank).groupBy(*keys).agg(*[F.max_by(c, "__rank").alias(c) for c in rest])
+    return winner.select(*df.columns)
 
 
 def first_and_last(order: Sequence[str], value: str) -> tuple[F.Column, F.Column]:

@@ -101,7 +101,7 @@ def merged_ids(spark: SparkSession, table: KeyedTable) -> set[int]:
 def only_batches(spark: SparkSession, rows: DataFrame, column: str, ids: Sequence[int]) -> DataFrame:
     """Rows of the given batches, by a semi join against the (small) list of ids."""
     wanted = spark.createDataFrame([(int(i),) for i in ids], f"{column} long")
-    return rows.join(F.broadcast(wanted), column, "left_semi")
+    return rows.join(wanted, column, "left_semi")
 
 
 def write_partitions(df: DataFrame, table: KeyedTable, dynamic: bool = True) -> None:
@@ -124,19 +124,25 @@ def upsert(spark: SparkSession, table: KeyedTable, batch: DataFrame, batch_ids:
     ``batch`` has the stored columns except the partition column. The ledger
     gets ``batch_ids`` (default: the distinct ids found in ``batch``).
     """
-    rows = batch.withColumn(table.partition_column, table.partition_of).select(*table.columns)
+    stored = [c for c in table.columns if c != table.partition_column]
+    rows = batch.select(*stored)
+
+    def merged(df: DataFrame) -> DataFrame:
+        latest = latest_per_key(df, table.keys, table.order)
+        return latest.withColumn(table.partition_column, table.partition_of)
+
     if not table_exists(spark, table.path, table.schema):
         # First commit: nothing to merge with, so no partition list is needed
         # and the table is written in one plain overwrite.
-        write_partitions(latest_per_key(rows, table.keys, table.order), table, dynamic=False)
+        write_partitions(merged(rows), table, dynamic=False)
         touched_count = -1
     else:
-        touched = [r[0] for r in rows.select(table.partition_column).distinct().collect()]
+        touched = [r[0] for r in rows.select(table.partition_of.alias("part")).distinct().collect()]
         touched_count = len(touched)
         if touched:
             current = read_table(spark, table).filter(F.col(table.partition_column).isin(touched))
-            merged = latest_per_key(current.unionByName(rows), table.keys, table.order)
-            write_partitions(merged.checkpoint(eager=True), table)
+            both = current.select(*stored).unionByName(rows)
+            write_partitions(merged(both).checkpoint(eager=True), table)
     if batch_ids is None:
         batch_ids = [r[0] for r in batch.select(table.batch_id).distinct().collect()]
     record_batches(spark, table, batch_ids)

@@ -9,6 +9,7 @@ identical shuffle stages inside one query). The stored-table jobs in
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -35,6 +36,20 @@ def merge_rate_batches(batch: DataFrame) -> DataFrame:
     return latest_per_key(batch, RATE_KEY, RATE_ORDER)
 
 
+CHECKED_TABLES = (
+    "raw_stock_prices",
+    "raw_exchange_rates",
+    "stg_stock_prices",
+    "stg_exchange_rates",
+    "stg_components",
+    "dim_companies",
+    "fact_daily_prices",
+    "sector_performance_monthly",
+    "fx_impact_analysis",
+    "volatility_signals",
+)
+
+
 class Chain:
     """Every model of the project over one set of landed inputs.
 
@@ -128,20 +143,10 @@ class Chain:
     def volatility_signals(self) -> DataFrame:
         return models.volatility_signals(self.fact_daily_prices)
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The ten checked tables under their stored names."""
-        return {
-            "raw_stock_prices": self.raw_prices,
-            "raw_exchange_rates": self.raw_rates,
-            "stg_stock_prices": self.stg_stock_prices,
-            "stg_exchange_rates": self.stg_exchange_rates,
-            "stg_components": self.stg_components,
-            "dim_companies": self.dim_companies,
-            "fact_daily_prices": self.fact_daily_prices,
-            "sector_performance_monthly": self.sector_performance_monthly,
-            "fx_impact_analysis": self.fx_impact_analysis,
-            "volatility_signals": self.volatility_signals,
-        }
+    def tables(self, names: Iterable[str] = CHECKED_TABLES) -> dict[str, DataFrame]:
+        """The named tables under their stored names; only what they are made of is computed."""
+        own = {"raw_stock_prices": "raw_prices", "raw_exchange_rates": "raw_rates"}
+        return {name: getattr(self, own.get(name, name)) for name in names}
 
 
 def staged_rejections(raw_prices: DataFrame) -> DataFrame:

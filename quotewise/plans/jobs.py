@@ -21,6 +21,7 @@ import os
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,8 +146,8 @@ def price_ingest_job(
     Steps: per-request audit and per-load guard are written under ``logs/``
     (one pass over the feed serves both);
     a load whose guard fails is never written and raises ``LoadGuardError``
-    (``on_failed_load="raise"`` raises before any write; ``"skip"`` records the
-    error in the result and lets the other loads proceed). Loads already in the
+    (the other loads proceed either way: ``on_failed_load="raise"`` raises once
+    they are merged, ``"skip"`` only records the errors in the result). Loads already in the
     table's ledger are skipped, so re-running merges nothing twice. Pending
     loads are committed in time order, ``loads_per_commit`` at a time (all at
     once by default); ``max_commits`` stops early, as a stopped run would.
@@ -192,8 +193,6 @@ def price_ingest_job(
         pairs.unpersist()
     failing = sorted((r.load_id, r.requested) for r in verdicts if not r.passes)
     result = LoadResult(rejected=[f[0] for f in failing], errors=[LoadGuardError(*f) for f in failing])
-    if failing and on_failed_load == "raise":
-        raise result.errors[0]
 
     done = U.merged_ids(spark, table)
     order = [r.load_id for r in sorted(loads, key=lambda r: (r.load_start, r.load_id)) if r.load_id not in done]
@@ -207,6 +206,8 @@ def price_ingest_job(
         result.commits += 1
     run_checks(spark, {"raw_stock_prices": raw_prices_view(spark, root)}, quality.RAW_PRICE_CHECKS,
                os.path.join(root, "checks", "raw_stock_prices"))
+    if result.errors and on_failed_load == "raise":
+        raise result.errors[0] if len(result.errors) == 1 else ExceptionGroup("price loads failed", result.errors)
     return result
 
 
@@ -223,38 +224,38 @@ def fx_ingest_job(
     """Validate and flatten landed rate payloads and upsert the new ones into the raw rate table.
 
     Rejected payloads are written with their verdict to ``logs/rejected_payloads``.
-    A run whose pending payloads yield no entry raises ``NoUsableRatesError``.
-    Payloads in the ledger are skipped; the rest commit in time order.
+    A run raises ``NoUsableRatesError`` if none of the payloads that are new yields
+    an entry. Payloads in the ledger are skipped; the rest commit in time order.
     The 6 raw rate checks are written to ``checks/raw_exchange_rates``.
     """
     table = raw_rates_table(root)
     # Parsed once, used for the quarantine, the payload list and the flattening.
     classified = fx_ingest.classify_payloads(fx_payloads).persist()
-    rejected = classified.filter(F.col("verdict") != "ok").select(
-        "payload_id", "requested_at", "verdict", "dates", "entries"
-    )
-    _replace(rejected, os.path.join(root, "logs", "rejected_payloads"))
-
-    usable = (
-        classified.filter(F.col("verdict") == "ok")
-        .select("payload_id", F.col("requested_at").alias("_s"))
-        .collect()
-    )
-    done = U.merged_ids(spark, table)
-    # One row per usable payload, in time order.
-    order = [r.payload_id for r in sorted(usable, key=lambda r: (r._s, r.payload_id)) if r.payload_id not in done]
-    batch = fx_ingest.flatten_usable(classified)
     result = LoadResult()
-    if not order and not done:
-        raise NoUsableRatesError("no landed payload yielded a usable rate entry")
-    for n, group in enumerate(_commit_groups(order, payloads_per_commit)):
-        if max_commits is not None and n >= max_commits:
-            break
-        rows = U.only_batches(spark, batch, "payload_id", group)
-        U.upsert(spark, table, rows.select(*schemas.RAW_RATE_COLUMNS, "payload_id"), batch_ids=group)
-        result.merged.extend(group)
-        result.commits += 1
-    classified.unpersist()
+    try:
+        rejected = classified.filter(F.col("verdict") != "ok").select(
+            "payload_id", "requested_at", "verdict", "dates", "entries"
+        )
+        _replace(rejected, os.path.join(root, "logs", "rejected_payloads"))
+        done = U.merged_ids(spark, table)
+        seen = classified.select("payload_id", "requested_at", "verdict", "entries").collect()
+        new = [r for r in sorted(seen, key=lambda r: (r.requested_at, r.payload_id)) if r.payload_id not in done]
+        result.rejected = [r.payload_id for r in new if r.verdict != "ok"]
+        batch = fx_ingest.flatten_usable(classified)
+        usable = [r.payload_id for r in new if r.verdict == "ok"]
+        for n, group in enumerate(_commit_groups(usable, payloads_per_commit)):
+            if max_commits is not None and n >= max_commits:
+                break
+            rows = U.only_batches(spark, batch, "payload_id", group)
+            U.upsert(spark, table, rows.select(*schemas.RAW_RATE_COLUMNS, "payload_id"), batch_ids=group)
+            result.merged.extend(group)
+            result.commits += 1
+        # Rejected payloads count as seen, so a rerun with nothing new has nothing to complain about.
+        U.record_batches(spark, table, result.rejected)
+    finally:
+        classified.unpersist()
+    if not any(r.entries for r in new) and (new or not done):
+        raise NoUsableRatesError("no new payload yielded a usable rate entry")
     run_checks(spark, {"raw_exchange_rates": raw_rates_view(spark, root)}, quality.RAW_RATE_CHECKS,
                os.path.join(root, "checks", "raw_exchange_rates"))
     return result
@@ -398,26 +399,21 @@ def daily_refresh(spark: SparkSession, landed: Landed, root: str) -> DataFrame:
     tables.update(build_models(spark, landed, root))
     tables.update(build_analytics(spark, root, tables["fact_daily_prices"]))
     names = ["raw_stock_prices", "raw_exchange_rates", *MODEL_TABLES]
-    _, counts = run_parallel(
+    report, counts = run_parallel(
         lambda: run_checks(spark, tables, quality.ALL_CHECKS, os.path.join(root, "checks", "quality_report")),
         lambda: row_counts(tables, names).collect(),
     )
-    rows = [(r.table_name, r.row_count) for r in counts] + [("quality_report", len(quality.ALL_CHECKS))]
+    rows = [(r.table_name, r.row_count) for r in counts] + [("quality_report", report.count())]
     return spark.createDataFrame(rows, "table_name string, row_count long")
 
 
 def row_counts(tables: dict[str, DataFrame], names: Sequence[str]) -> DataFrame:
-    """One row per named table with its row count, computed in one job."""
-    parts = [tables[n].select(F.lit(i).alias("_i"), F.lit(n).alias("table_name")) for i, n in enumerate(names)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return (
-        out.groupBy("_i", "table_name")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .orderBy("_i")
-        .select("table_name", "row_count")
-    )
+    """One row per named table with its row count, empty tables included, computed in one job."""
+    parts = [
+        tables[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+        for n in names
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def marts_build_and_test(spark: SparkSession, landed: Landed, root: str) -> DataFrame:

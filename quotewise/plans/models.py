@@ -30,7 +30,6 @@ from quotewise.functions.numeric import (
     safe_div,
     to_units,
 )
-from quotewise.operators.joins import broadcast_if_small
 
 PIVOT_CURRENCIES = ("USD", "MYR", "SGD")
 HIGH_VOLATILITY_PCT = 3.0
@@ -189,7 +188,7 @@ def fact_daily_prices(
         "ticker", "company_name", "sector", "subsector", "is_shariah_compliant"
     )
     rates = F.broadcast(daily_rate.withColumnRenamed("rate_date", "trade_date"))
-    j = staged_prices.join(broadcast_if_small(companies), "ticker", "left").join(
+    j = staged_prices.join(companies, "ticker", "left").join(
         rates, "trade_date", "left"
     )
     ret = F.col("daily_return_pct")
@@ -277,36 +276,11 @@ def fx_impact_analysis(fact: DataFrame) -> DataFrame:
     ).orderBy(F.col("year_month").desc(), F.col("sector").asc())
 
 
-def _mean_and_sd(n: F.Column, s1: F.Column, s2: F.Column) -> tuple[F.Column, F.Column]:
-    """Mean and sample deviation from the count, sum and sum of squares of integers.
-
-    The sums are exact (``decimal(38,0)``), so the variance is exact up to its
-    final conversion to double; the result does not depend on how rows were
-    split across tasks, as a streaming (Welford) deviation in floating point
-    does.
-    """
-    mean = s1.cast("double") / n
-    # eight decimals in the quotient (about 18 significant digits for the
-    # variances of share volumes), so the conversion to double rounds once
-    num = (n.cast("decimal(38,0)") * s2 - s1 * s1).cast("decimal(38,8)")
-    var = num / (n.cast("decimal(38,0)") * (n - 1))
-    # through the decimal's text: parsing rounds once, a short decimal's own
-    # conversion to double divides by a power of ten and can round twice
-    sd = F.when(n >= 2, F.sqrt(var.cast("string").cast("double")))
-    return F.when(n > 0, mean), sd
-
-
-def _integer_moments(col: str) -> tuple[F.Column, F.Column, F.Column]:
-    v = F.col(col).cast("decimal(38,0)")
-    return F.count(col), F.sum(v), F.sum(v * v)
-
-
 def volume_stats(fact: DataFrame) -> DataFrame:
     """Per ticker: mean and sample deviation of volume over its whole history, unrounded."""
-    n, s1, s2 = _integer_moments("volume")
-    g = fact.groupBy("ticker").agg(n.alias("_n"), s1.alias("_s1"), s2.alias("_s2"))
-    mean, sd = _mean_and_sd(F.col("_n"), F.col("_s1"), F.col("_s2"))
-    return g.select("ticker", mean.alias("avg_volume"), sd.alias("std_volume"))
+    return fact.groupBy("ticker").agg(
+        F.avg("volume").alias("avg_volume"), F.stddev_samp("volume").alias("std_volume")
+    )
 
 
 def volatility_signals(
@@ -323,8 +297,7 @@ def volatility_signals(
     by, so the baseline joins back without another shuffle.
     """
     w = Window.partitionBy("ticker")
-    n, s1, s2 = (m.over(w) for m in _integer_moments("volume"))
-    avg_v, std_v = _mean_and_sd(n, s1, s2)
+    avg_v, std_v = F.avg("volume").over(w), F.stddev_samp("volume").over(w)
     ret = F.col("daily_return_pct")
     signal = (
         F.when(ret >= extreme_pct, "EXTREME_GAIN")

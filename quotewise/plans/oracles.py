@@ -1,20 +1,27 @@
 """DuckDB statements that state what the queries return, used to test the Spark jobs.
 
-Each ``sql/<query>.sql`` file holds the final ``SELECT`` of one query; the
-shared steps (ingestion, staging, marts) are the common table expressions of
-``sql/chain.sql``. A statement runs against the landed tables registered as
-views under their own names.
+Each ``sql/<query>.sql`` file holds the final ``SELECT`` of one query; the steps
+from the landed tables to the raw tables and the company list are the common
+table expressions of ``sql/chain.sql``. Statements run with the landed tables as
+views under their own names. Reports also read the tables in ``MODELS``, which
+have to be registered as views as well.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 _SQL = resources.files("quotewise.plans") / "sql"
 
-
-def chain_sql() -> str:
-    return (_SQL / "chain.sql").read_text()
+MODELS = (
+    "stg_exchange_rates",
+    "fx_daily_rate",
+    "fact_daily_prices",
+    "sector_performance_monthly",
+    "fx_impact_analysis",
+    "volatility_signals",
+)
 
 
 def names() -> list[str]:
@@ -23,8 +30,10 @@ def names() -> list[str]:
 
 def sql(name: str) -> str:
     """Full statement for ``name``: the shared steps followed by its final query."""
-    return chain_sql().rstrip() + "\n" + (_SQL / f"{name}.sql").read_text()
+    return (_SQL / "chain.sql").read_text().rstrip() + "\n" + (_SQL / f"{name}.sql").read_text()
 
 
-def all_sql() -> dict[str, str]:
-    return {n: sql(n) for n in names()}
+def landed_sql() -> dict[str, str]:
+    """The statements that need nothing but the landed tables."""
+    models = re.compile(rf"\b({'|'.join(MODELS)})\b")
+    return {n: sql(n) for n in names() if not models.search((_SQL / f"{n}.sql").read_text())}

@@ -234,21 +234,41 @@ def merge_history(batch: DataFrame) -> DataFrame:
     """Replay loads in time order and count keys each one inserted, replaced or left unchanged.
 
     Loads are ordered by their earliest ``ingested_at`` (then ``load_id``); each
-    load replaces the stored row of every key it holds. Per key, the previous
-    writer is the preceding load in that order, so the replay is a window over
-    the bar key rather than a loop over loads.
+    load replaces the stored row of every key it holds. A row's predecessor is
+    looked for among the loads of its own day; only the first row of each day
+    is compared with the last one of an earlier day. So no window holds more
+    of a bar's versions than one day's loads, or two for each day.
     """
     starts = batch.groupBy("load_id").agg(F.min("ingested_at").alias("_load_start"))
-    w = Window.partitionBy(*BAR_KEY).orderBy("_load_start", "load_id")
     values = ["open_price", "high_price", "low_price", "close_price", "volume"]
-    prev = [F.lag(c).over(w).alias(f"_prev_{c}") for c in values]
-    seen = F.lag(F.lit(1)).over(w).isNotNull().alias("_seen")
-    rows = batch.join(starts, "load_id").select("load_id", *values, seen, *prev)
-    same = F.lit(True)
-    for c in values:
-        same = same & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
-    return rows.groupBy("load_id").agg(
-        F.count_if(~F.col("_seen")).alias("inserted"),
-        F.count_if(F.col("_seen") & ~same).alias("replaced"),
-        F.count_if(F.col("_seen") & same).alias("unchanged"),
+    in_day = Window.partitionBy(*BAR_KEY, "_day").orderBy("_load_start", "load_id")
+    over_days = Window.partitionBy(*BAR_KEY).orderBy("_load_start", "load_id")
+    row = F.struct(*values)
+    rows = (
+        batch.join(starts, "load_id")
+        .withColumn("_day", F.to_date("_load_start"))
+        .select(
+            *BAR_KEY,
+            "load_id",
+            "_load_start",
+            row.alias("_row"),
+            F.lag(row).over(in_day).alias("_before"),
+            F.lead("load_id").over(in_day).isNull().alias("_closes"),
+        )
+    )
+    ends = rows.filter(F.col("_before").isNull() | F.col("_closes")).withColumn(
+        "_earlier", F.lag("_row").over(over_days)
+    )
+    compared = (
+        rows.filter(F.col("_before").isNotNull())
+        .select("load_id", "_row", "_before")
+        .unionByName(
+            ends.filter(F.col("_before").isNull()).select("load_id", "_row", F.col("_earlier").alias("_before"))
+        )
+    )
+    same = F.col("_row").eqNullSafe(F.col("_before"))
+    return compared.groupBy("load_id").agg(
+        F.count_if(F.col("_before").isNull()).alias("inserted"),
+        F.count_if(F.col("_before").isNotNull() & ~same).alias("replaced"),
+        F.count_if(F.col("_before").isNotNull() & same).alias("unchanged"),
     )

@@ -347,7 +347,8 @@ def sector_drawdowns(fact: DataFrame) -> DataFrame:
     (``prod(1 + r / 100)``, summed as logarithms); the drawdown of a day is
     the index against its running peak. Per year: the deepest drawdown in
     percent, the day it was reached (earliest on ties) and the day of the peak
-    it is measured from, which may lie in an earlier year. Each sector's series
+    it is measured from, which may lie in an earlier year; it is null while the
+    index has only been below the level it started from. Each sector's series
     has one row per trading day, so the window is bounded by the calendar.
     """
     daily = sector_daily_returns(fact)
@@ -359,7 +360,10 @@ def sector_drawdowns(fact: DataFrame) -> DataFrame:
     )
     peaked = level.select(
         "*",
-        F.max(F.struct("_index", F.col("trade_date").alias("_peak_date"))).over(upto).alias("_peak"),
+        F.greatest(
+            F.max(F.struct("_index", F.col("trade_date").alias("_peak_date"))).over(upto),
+            F.struct(F.lit(1.0).alias("_index"), F.lit(None).cast("date").alias("_peak_date")),
+        ).alias("_peak"),
     )
     dd = peaked.select(
         "sector",
@@ -415,13 +419,8 @@ def fx_lead_lag(fact: DataFrame, daily_rate: DataFrame, max_lag: int = 5) -> Dat
     )
 
 
-def approx_sector_stock_count(fact: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct stocks per month and sector (HyperLogLog++, relative error ``rsd``).
-
-    At ``rsd=0.02`` a sketch has 4,096 registers; a sector-month with up to a
-    few thousand stocks stays in the sketch's linear-counting range, where the
-    standard error is near 1%.
-    """
+def approx_sector_stock_count(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct stocks per month and sector (HyperLogLog++, relative error ``rsd``)."""
     rows = fact.filter(F.col("daily_return_pct").isNotNull() & F.col("trade_date").isNotNull())
     return rows.groupBy(year_month("trade_date").alias("year_month"), "sector").agg(
         F.approx_count_distinct("ticker", rsd).cast("long").alias("approx_stock_count")

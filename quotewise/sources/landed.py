@@ -27,17 +27,24 @@ _SCHEMAS = {
 }
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of a landed table under ``root`` (``<name>.parquet`` or ``<name>/``)."""
-    file_form = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(file_form):
-        return file_form
-    return os.path.join(root, name)
+def table_path(spark: SparkSession, root: str, name: str) -> tuple[str, bool]:
+    """Where a landed table lies under ``root``, and whether it is a folder.
+
+    The table is ``<name>.parquet`` (a file, or a folder as Spark writes it) or the folder ``<name>``, on
+    any file system that Spark reads.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    for path in (os.path.join(root, f"{name}.parquet"), os.path.join(root, name)):
+        place = hadoop.Path(path)
+        files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(place):
+            return path, files.getFileStatus(place).isDirectory()
+    raise FileNotFoundError(f"no landed table {name} in {root}")
 
 
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(spark, root, name)[0])
 
 
 def read_company_csv(spark: SparkSession, path: str) -> DataFrame:

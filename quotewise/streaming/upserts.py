@@ -117,11 +117,8 @@ def alert_batch_applier(spark: SparkSession, fetch_log: DataFrame, root: str, th
     """``foreachBatch`` function: merge bars, then recompute the alerts of the tickers they touch.
 
     A bar's return depends on the previous valid bar of its ticker, so a late or
-    corrected bar can change the alerts of later days. The touched tickers (at
-    most one per listed company) are collected, only their raw rows are read
-    (a literal ``ticker IN (...)`` filter reaches the Parquet scan, and the
-    raw files are sorted by ticker, so untouched row groups are skipped), and
-    their alerts are recomputed over their whole history, one row per trading
+    corrected bar can change the alerts of later days. The raw rows of the
+    touched tickers are found by a join, and their alerts are recomputed over their whole history, one row per trading
     day. Alerts live in hash buckets of the ticker; a touched bucket is
     rewritten as its untouched tickers' alerts plus the recomputed ones, after
     a checkpoint that cuts the lineage to the bucket being replaced.
@@ -132,17 +129,15 @@ def alert_batch_applier(spark: SparkSession, fetch_log: DataFrame, root: str, th
 
     def apply(bars: DataFrame, batch_id: int) -> None:
         prices(bars, batch_id)
-        tickers = [r.ticker for r in bars.select("ticker").distinct().collect() if r.ticker is not None]
-        if not tickers:
+        tickers = bars.filter(F.col("ticker").isNotNull()).select("ticker").distinct().checkpoint(eager=True)
+        if tickers.isEmpty():
             return
-        raw = jobs.raw_prices_view(spark, root).filter(F.col("ticker").isin(tickers))
+        raw = jobs.raw_prices_view(spark, root).join(tickers, "ticker", "left_semi")
         fresh = models.extreme_moves(models.stg_stock_prices(raw), threshold_pct).withColumn("bucket", bucket)
-        touched = spark.createDataFrame([(t,) for t in tickers], "ticker string").select(
-            "ticker", bucket.alias("bucket")
-        )
+        touched = tickers.select("ticker", bucket.alias("bucket"))
         kept = read_alerts_with_markers(spark, root).join(
-            F.broadcast(touched.select("bucket").distinct()), "bucket", "left_semi"
-        ).join(F.broadcast(touched.select("ticker")), "ticker", "left_anti")
+            touched.select("bucket").distinct(), "bucket", "left_semi"
+        ).join(tickers, "ticker", "left_anti")
         # One marker row (NULL ticker) per touched bucket, so a bucket whose
         # alerts all disappeared is still replaced; readers drop the markers.
         markers = touched.select("bucket").distinct().select(

@@ -22,7 +22,7 @@ from quotewise import schemas
 from quotewise.operators import upsert as U
 from quotewise.plans import fx_ingest, jobs, models, price_ingest, quality, reports
 from quotewise.plans.chain import Chain
-from quotewise.sources.landed import BAR_FEED, FX_PAYLOADS, load_landed, read_landed
+from quotewise.sources.landed import BAR_FEED, FX_PAYLOADS, load_landed, read_landed, table_path
 from quotewise.streaming import upserts as streams
 
 LOOKBACK_AS_OF = "2026-07-01"
@@ -174,7 +174,8 @@ def volume_stats(spark: SparkSession, landing_root: str) -> DataFrame:
 
 def _checks(spark: SparkSession, landing_root: str, checks: list) -> DataFrame:
     """Evaluate ``checks`` over the chain, its shared nodes checkpointed once."""
-    return quality.report(chain(spark, landing_root, materialize=True).tables(), checks)
+    names = sorted({check.table for check in checks})
+    return quality.report(chain(spark, landing_root, materialize=True).tables(names), checks)
 
 
 def check_not_null(spark: SparkSession, landing_root: str) -> DataFrame:
@@ -396,19 +397,17 @@ def approx_feed_key_count(spark: SparkSession, landing_root: str) -> DataFrame:
 # --- streams --------------------------------------------------------------------------
 
 
-def _stream_source(landing_root: str, name: str) -> tuple[str, str | None]:
-    """Where a landed table's files arrive: its own folder, or its files in the landing root."""
-    folder = os.path.join(landing_root, name)
-    if os.path.isdir(folder):
-        return folder, None
-    return landing_root, f"{name}*"
+def _stream_source(spark: SparkSession, landing_root: str, name: str) -> tuple[str, str | None]:
+    """Where a landed table's files arrive: its own folder, or the landing root and the name of its only file."""
+    path, is_folder = table_path(spark, landing_root, name)
+    return (path, None) if is_folder else (landing_root, os.path.basename(path))
 
 
 def stream_price_upsert(spark: SparkSession, landing_root: str) -> DataFrame:
     """Stream the landed bar files into the raw price table until caught up; return the table."""
     root = workspace(spark, landing_root, "stream_price_upsert")
     landed = load_landed(spark, landing_root)
-    bars = streams.read_bar_stream(spark, *_stream_source(landing_root, BAR_FEED))
+    bars = streams.read_bar_stream(spark, *_stream_source(spark, landing_root, BAR_FEED))
     q = streams.stream_price_upsert(spark, bars, landed.fetch_log, root, os.path.join(root, "_stream"))
     q.awaitTermination()
     return jobs.raw_prices_view(spark, root)
@@ -417,7 +416,7 @@ def stream_price_upsert(spark: SparkSession, landing_root: str) -> DataFrame:
 def stream_fx_upsert(spark: SparkSession, landing_root: str) -> DataFrame:
     """Stream the landed payload files into the raw rate table until caught up; return the table."""
     root = workspace(spark, landing_root, "stream_fx_upsert")
-    payloads = streams.read_payload_stream(spark, *_stream_source(landing_root, FX_PAYLOADS))
+    payloads = streams.read_payload_stream(spark, *_stream_source(spark, landing_root, FX_PAYLOADS))
     q = streams.stream_fx_upsert(spark, payloads, root, os.path.join(root, "_stream"))
     q.awaitTermination()
     return jobs.raw_rates_view(spark, root)
@@ -427,7 +426,7 @@ def stream_extreme_moves(spark: SparkSession, landing_root: str) -> DataFrame:
     """Stream the landed bar files and keep the extreme-move alerts current; return the alerts."""
     root = workspace(spark, landing_root, "stream_extreme_moves")
     landed = load_landed(spark, landing_root)
-    bars = streams.read_bar_stream(spark, *_stream_source(landing_root, BAR_FEED))
+    bars = streams.read_bar_stream(spark, *_stream_source(spark, landing_root, BAR_FEED))
     q = streams.stream_extreme_moves(spark, bars, landed.fetch_log, root, os.path.join(root, "_stream"))
     q.awaitTermination()
     return streams.read_alerts(spark, root)

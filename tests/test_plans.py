@@ -76,3 +76,15 @@ def test_stored_fact_prunes_months(spark, chain, scratch):
 def test_top_k_is_not_a_global_sort(chain):
     p = plan(reports.top_signals(chain.volatility_signals))
     assert "TakeOrderedAndProject" in p
+
+
+def test_latest_rows_are_found_without_sorting(chain):
+    for table in (chain.raw_prices, chain.raw_rates):
+        assert "SortAggregate" not in plan(table)
+
+
+def test_checks_read_only_the_tables_they_name(spark, data_dir):
+    from quotewise import tasks
+
+    assert "listed_companies" in plan(tasks.check_unique(spark, f"{data_dir}/sf0.001"))
+    assert not re.search("bar_feed|fx_payloads", plan(tasks.check_unique(spark, f"{data_dir}/sf0.001")))

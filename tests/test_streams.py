@@ -80,15 +80,21 @@ def test_rate_stream_matches_batch(spark, scratch, small):
     assert bag(jobs.raw_rates_view(spark, root).collect()) == bag(expected.collect())
 
 
-def test_tasks_read_folder_landing(spark, scratch, small):
+@pytest.mark.parametrize("suffix", ["", ".parquet"])
+def test_tasks_read_folder_landing(spark, scratch, small, suffix):
     """Landed tables may be folders of files instead of single files."""
     from quotewise import tasks
 
     landing = os.path.join(scratch, "landing")
     for name in ("bar_feed", "fetch_log", "fx_payloads", "listed_companies"):
-        os.makedirs(os.path.join(landing, name))
-        pq.write_table(pq.read_table(f"{small}/{name}.parquet"), os.path.join(landing, name, "part-0.parquet"))
+        folder = os.path.join(landing, name + suffix)
+        os.makedirs(folder)
+        pq.write_table(pq.read_table(f"{small}/{name}.parquet"), os.path.join(folder, "part-0.parquet"))
     streamed = tasks.stream_price_upsert(spark, landing)
     batch = Chain(load_landed(spark, small)).raw_prices
     assert bag(streamed.collect()) == bag(batch.collect())
+    rates = Chain(load_landed(spark, small)).raw_rates
+    assert bag(tasks.stream_fx_upsert(spark, landing).collect()) == bag(rates.collect())
+    moves = models.extreme_moves(Chain(load_landed(spark, small)).stg_stock_prices)
+    assert bag(tasks.stream_extreme_moves(spark, landing).collect()) == bag(moves.collect())
     assert tasks.ingest_prices(spark, landing).count() == tasks.ingest_prices(spark, small).count()

@@ -102,6 +102,31 @@ def test_fx_job_raises_without_usable_payloads(spark, scratch):
     assert [(r.payload_id, r.verdict) for r in rejected] == [(1, "http_error")]
 
 
+def test_good_loads_are_merged_before_a_bad_one_raises(spark, scratch):
+    ts = dt.datetime(2025, 3, 1)
+    bars = [("A", D1, 1.0, 1.0, 1.0, None, 1.0, 5, ts), ("A", D1, 1.0, 1.0, 1.0, 2.0, 1.0, 6, ts)]
+    feed = spark.createDataFrame(bars, schemas.BAR_FEED)
+    fetch = spark.createDataFrame([(i, i, "A", D0, D2, ts, None) for i in (5, 6)], schemas.FETCH_LOG)
+    landed = Landed(feed, fetch, spark.createDataFrame([], schemas.FX_PAYLOADS), None)
+    with pytest.raises(jobs.LoadGuardError, match="load 5 "):
+        jobs.price_ingest_job(spark, landed, scratch, on_failed_load="raise")
+    assert [r.close_price for r in jobs.raw_prices_view(spark, scratch).collect()] == [2.0]
+
+
+def test_fx_job_raises_when_all_new_payloads_are_bad(spark, scratch):
+    ts = dt.datetime(2025, 3, 1)
+    good = (1, ts, "EUR", "USD", D0, D2, 200, '{"base": "EUR", "rates": {"2025-02-28": {"USD": 1.1}}}')
+    bad = (2, ts, "EUR", "USD", D0, D2, 502, "Bad Gateway")
+    hollow = (3, ts, "EUR", "USD", D0, D2, 200, '{"base": "EUR", "rates": {"2025-02-28": {}}}')
+    frame = lambda *rows: spark.createDataFrame(rows, schemas.FX_PAYLOADS)
+    assert jobs.fx_ingest_job(spark, frame(good), scratch).merged == [1]
+    for rows in ((good, bad), (good, bad, hollow)):
+        with pytest.raises(jobs.NoUsableRatesError):
+            jobs.fx_ingest_job(spark, frame(*rows), scratch)
+        assert jobs.fx_ingest_job(spark, frame(*rows), scratch).merged == []  # nothing new
+    assert jobs.raw_rates_view(spark, scratch).count() == 1
+
+
 def test_pending_scope_reads_only_new_loads(spark, scratch, data_dir):
     landed = _landed(spark, data_dir)
     full = scratch + "/full"
