@@ -3,16 +3,15 @@
 Plain Parquet has no MERGE, and overwriting the partitions a job reads from is
 refused. An upsert therefore:
 
-1. lists the partitions the batch touches (one value per month: bounded by the
-   calendar);
+1. lists the partitions the batch touches (months, or months of a few buckets:
+   bounded by the calendar);
 2. reads only those partitions of the table (partition pruning);
 3. keeps the latest row per key over table rows and batch rows
    (``latest_per_key``, combined map-side);
 4. checkpoints the result to the session's checkpoint folder, which cuts the
    lineage back to the table and survives executor loss;
 5. overwrites exactly those partitions (``partitionOverwriteMode=dynamic``),
-   range-partitioned on (partition, cluster columns) so each month is written
-   by several tasks as files sorted by the cluster columns;
+   each written by one task as a file sorted by the cluster columns;
 6. records the merged batch ids in a ledger inside the table folder
    (``_merged``; names starting with ``_`` are invisible to readers).
 
@@ -107,7 +106,7 @@ def only_batches(spark: SparkSession, rows: DataFrame, column: str, ids: Sequenc
 def write_partitions(df: DataFrame, table: KeyedTable, dynamic: bool = True) -> None:
     """Write ``df`` (stored columns) as whole partitions of ``table``."""
     (
-        df.repartitionByRange(F.col(table.partition_column), *[F.col(c) for c in table.cluster_by])
+        df.repartition(F.col(table.partition_column))
         .sortWithinPartitions(table.partition_column, *table.cluster_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")

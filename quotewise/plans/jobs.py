@@ -3,7 +3,7 @@
 A *warehouse root* is a folder (on shared storage) holding one folder per
 table::
 
-    <root>/raw_stock_prices/price_month=YYYY-MM/...   keyed upsert, ledger in _merged/
+    <root>/raw_stock_prices/price_part=YYYY-MM.BB/...  keyed upsert, ledger in _merged/
     <root>/raw_exchange_rates/rate_month=YYYY-MM/...  keyed upsert, ledger in _merged/
     <root>/stg_stock_prices/ ... /volatility_signals/  replaced in full on each run
     <root>/fact_daily_prices/trade_month=YYYY-MM/      replaced in full, month partitions
@@ -35,6 +35,9 @@ from quotewise.plans.models import year_month
 from quotewise.sources.landed import Landed
 
 
+TICKER_BUCKETS = 4
+
+
 class LoadGuardError(RuntimeError):
     """A price load in which no requested ticker loaded a row; nothing of it is written."""
 
@@ -53,14 +56,19 @@ def _with(schema: T.StructType, *extra: tuple[str, T.DataType]) -> T.StructType:
 
 
 def raw_prices_table(root: str) -> U.KeyedTable:
-    """The raw price table: keyed (ticker, trade_date), month partitions, clustered by ticker."""
+    """The raw price table: keyed (ticker, trade_date), clustered by ticker.
+
+    Its partitions are a month of one bucket of tickers, so a load that refreshes the long history of a few
+    tickers rewrites their buckets only.
+    """
+    bucket = F.lpad(F.pmod(F.xxhash64("ticker"), F.lit(TICKER_BUCKETS)).cast("string"), 2, "0")
     return U.KeyedTable(
         path=os.path.join(root, "raw_stock_prices"),
-        schema=_with(schemas.RAW_PRICES, ("load_id", T.LongType()), ("price_month", T.StringType())),
+        schema=_with(schemas.RAW_PRICES, ("load_id", T.LongType()), ("price_part", T.StringType())),
         keys=tuple(PRICE_KEY),
         order=tuple(PRICE_ORDER),
-        partition_column="price_month",
-        partition_of=year_month("trade_date"),
+        partition_column="price_part",
+        partition_of=F.concat_ws(".", year_month("trade_date"), bucket),
         cluster_by=("ticker", "trade_date"),
         batch_id="load_id",
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -102,6 +103,28 @@ def test_fx_job_raises_without_usable_payloads(spark, scratch):
     assert [(r.payload_id, r.verdict) for r in rejected] == [(1, "http_error")]
 
 
+def test_refreshing_one_ticker_leaves_other_buckets_alone(spark, scratch):
+    ts = dt.datetime(2025, 3, 1)
+    days = [D0 + dt.timedelta(days=30 * i) for i in range(24)]
+    table = jobs.raw_prices_table(scratch)
+
+    def bars(tickers, close, load):
+        rows = [(t, d, 1.0, 1.0, 1.0, close, 1, ts + dt.timedelta(days=load), load) for t in tickers for d in days]
+        names = [*schemas.RAW_PRICE_COLUMNS, "load_id"]
+        return spark.createDataFrame(rows, [f.name for f in table.schema.fields if f.name in names])
+
+    def files():
+        return {p.parent.name: (p.name, p.stat().st_mtime_ns) for p in Path(table.path).glob("price_part=*/part-*")}
+
+    U.upsert(spark, table, bars("ABCDEFGHIJ", 1.0, 1))
+    before = files()
+    U.upsert(spark, table, bars("A", 2.0, 2))
+    after = files()
+    changed = {p for p in before if before[p] != after[p]}
+    assert before.keys() == after.keys() and len({p[-2:] for p in changed}) == 1 and len(changed) < len(before) / 2
+    assert jobs.raw_prices_view(spark, scratch).filter("close_price = 2").count() == 24
+
+
 def test_good_loads_are_merged_before_a_bad_one_raises(spark, scratch):
     ts = dt.datetime(2025, 3, 1)
     bars = [("A", D1, 1.0, 1.0, 1.0, None, 1.0, 5, ts), ("A", D1, 1.0, 1.0, 1.0, 2.0, 1.0, 6, ts)]
