@@ -33,6 +33,14 @@ COMPANY_LIST = struct(
     ("is_shariah_compliant", S),
 )
 
+LISTING_REGISTER = struct(
+    ("listing_id", L),
+    ("ticker", S),
+    ("listed_on", D),
+    ("delisted_on", D),
+    ("delisting_reason", S),
+)
+
 BAR_FEED = struct(
     ("ticker", S),
     ("trade_date", D),

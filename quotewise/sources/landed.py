@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotewise import schemas
 
@@ -18,12 +19,14 @@ BAR_FEED = "bar_feed"
 FETCH_LOG = "fetch_log"
 FX_PAYLOADS = "fx_payloads"
 LISTED_COMPANIES = "listed_companies"
+LISTING_REGISTER = "listing_register"
 
 _SCHEMAS = {
     BAR_FEED: schemas.BAR_FEED,
     FETCH_LOG: schemas.FETCH_LOG,
     FX_PAYLOADS: schemas.FX_PAYLOADS,
     LISTED_COMPANIES: schemas.COMPANY_LIST,
+    LISTING_REGISTER: schemas.LISTING_REGISTER,
 }
 
 
@@ -48,15 +51,17 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_company_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the company list from its headed CSV form, every column as text."""
-    return (
+    """Read the company list from its headed CSV form: every column as the text it is, empty fields as null."""
+    read = (
         spark.read.schema(schemas.COMPANY_LIST)
         .option("header", True)
-        .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return read.select(*(F.nullif(c, F.lit("")).alias(c) for c in read.columns))
 
 
 @dataclass(frozen=True)

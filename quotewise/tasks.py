@@ -20,9 +20,17 @@ from pyspark.sql import functions as F
 
 from quotewise import schemas
 from quotewise.operators import upsert as U
-from quotewise.plans import fx_ingest, jobs, models, price_ingest, quality, reports
+from quotewise.plans import companies, fx_ingest, jobs, models, price_ingest, quality, reports
 from quotewise.plans.chain import Chain
-from quotewise.sources.landed import BAR_FEED, FX_PAYLOADS, load_landed, read_landed, table_path
+from quotewise.sources.landed import (
+    BAR_FEED,
+    FX_PAYLOADS,
+    LISTED_COMPANIES,
+    LISTING_REGISTER,
+    load_landed,
+    read_landed,
+    table_path,
+)
 from quotewise.streaming import upserts as streams
 
 LOOKBACK_AS_OF = "2026-07-01"
@@ -261,6 +269,23 @@ def unmatched_tickers(spark: SparkSession, landing_root: str) -> DataFrame:
     return no_company.unionByName(no_bars)
 
 
+def company_list_repair(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Store and return the company list with one clean row per ticker."""
+    listed = read_landed(spark, landing_root, LISTED_COMPANIES)
+    return companies.company_list_repair(listed, workspace(spark, landing_root, "company_list_repair"))
+
+
+def unmatched_ticker_causes(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Why a ticker has bars but no company row, or the reverse."""
+    return companies.unmatched_ticker_causes(
+        unmatched_tickers(spark, landing_root),
+        chain(spark, landing_root).stg_stock_prices,
+        read_landed(spark, landing_root, LISTED_COMPANIES),
+        read_landed(spark, landing_root, LISTING_REGISTER),
+        LOOKBACK_AS_OF,
+    )
+
+
 def company_list_conflicts(spark: SparkSession, landing_root: str) -> DataFrame:
     """Tickers listed more than once, with the number of distinct rows and sectors among the copies."""
     listed = read_landed(spark, landing_root, "listed_companies")
