@@ -185,6 +185,6 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         pieces(whole=True)
         .select(*columns)
         .union(cut.select(*columns))
-        .join(shards, "shard")
+        .join(F.broadcast(shards), "shard")  # two numbers for each task that wrote ids
         .select("doc_id", (F.col("shard_start") + F.col("at")).alias("start"), "n_tokens", "ids")
     )
