@@ -70,6 +70,11 @@ class KeyedTable:
         return os.path.join(self.path, LEDGER_DIR)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def table_exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     try:
         spark.read.schema(schema).parquet(path)
@@ -92,15 +97,10 @@ def merged_batches(spark: SparkSession, table: KeyedTable) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(table.ledger_path)
 
 
-def merged_ids(spark: SparkSession, table: KeyedTable) -> set[int]:
-    """Batch ids in the ledger; one small row per merged batch."""
-    return {r.batch_id for r in merged_batches(spark, table).select("batch_id").collect()}
-
-
-def only_batches(spark: SparkSession, rows: DataFrame, column: str, ids: Sequence[int]) -> DataFrame:
-    """Rows of the given batches, by a semi join against the (small) list of ids."""
-    wanted = spark.createDataFrame([(int(i),) for i in ids], f"{column} long")
-    return rows.join(wanted, column, "left_semi")
+def not_merged(spark: SparkSession, table: KeyedTable, batches: DataFrame) -> DataFrame:
+    """The rows of ``batches`` whose batch id isn't in the ledger."""
+    merged = merged_batches(spark, table).select(F.col("batch_id").alias(table.batch_id))
+    return batches.join(merged, table.batch_id, "left_anti")
 
 
 def write_partitions(df: DataFrame, table: KeyedTable, dynamic: bool = True) -> None:
@@ -115,13 +115,12 @@ def write_partitions(df: DataFrame, table: KeyedTable, dynamic: bool = True) ->
     )
 
 
-def upsert(spark: SparkSession, table: KeyedTable, batch: DataFrame, batch_ids: Sequence[int] | None = None) -> int:
-    """Merge ``batch`` into ``table`` and record its batch ids.
+def upsert(
+    spark: SparkSession, table: KeyedTable, batch: DataFrame, batches: DataFrame | None = None, record: bool = True
+) -> None:
+    """Merge ``batch`` (the stored columns except the partition column) into ``table``.
 
-    Returns the number of partitions rewritten, or -1 for the first commit.
-
-    ``batch`` has the stored columns except the partition column. The ledger
-    gets ``batch_ids`` (default: the distinct ids found in ``batch``).
+    Then the ids of ``batches`` (default: those found in ``batch``) enter the ledger, unless ``record`` is off.
     """
     stored = [c for c in table.columns if c != table.partition_column]
     rows = batch.select(*stored)
@@ -134,27 +133,54 @@ def upsert(spark: SparkSession, table: KeyedTable, batch: DataFrame, batch_ids:
         # First commit: nothing to merge with, so no partition list is needed
         # and the table is written in one plain overwrite.
         write_partitions(merged(rows), table, dynamic=False)
-        touched_count = -1
     else:
+        # Bounded by the calendar: months, or months of a few buckets.
         touched = [r[0] for r in rows.select(table.partition_of.alias("part")).distinct().collect()]
-        touched_count = len(touched)
         if touched:
             current = read_table(spark, table).filter(F.col(table.partition_column).isin(touched))
             both = current.select(*stored).unionByName(rows)
             write_partitions(merged(both).checkpoint(eager=True), table)
-    if batch_ids is None:
-        batch_ids = [r[0] for r in batch.select(table.batch_id).distinct().collect()]
-    record_batches(spark, table, batch_ids)
-    return touched_count
+    if record:
+        record_batches(table, batch if batches is None else batches)
 
 
-def record_batches(spark: SparkSession, table: KeyedTable, batch_ids: Sequence[int]) -> None:
-    if not batch_ids:
-        return
-    ledger = spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id long").withColumn(
-        "committed_at", F.current_timestamp()
+def record_batches(table: KeyedTable, batches: DataFrame) -> None:
+    """Add the batch ids in ``batches`` to the ledger."""
+    ledger = batches.select(F.col(table.batch_id).cast("long").alias("batch_id")).distinct()
+    ledger.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
+        table.ledger_path
     )
-    ledger.coalesce(1).write.mode("append").parquet(table.ledger_path)
+
+
+def merge_pending(
+    spark: SparkSession,
+    table: KeyedTable,
+    rows: DataFrame,
+    pending: DataFrame,
+    order: Sequence[str],
+    per_commit: int | None = None,
+    max_commits: int | None = None,
+) -> tuple[int, int]:
+    """Merge those of the ``pending`` batches that aren't in the ledger; returns (commits, batches merged).
+
+    ``pending`` has one row per batch; ``rows`` are the rows of all of them. Each commit takes the next
+    ``per_commit`` batches by ``order``, or all at once. The ledger and the list of batches are joined on the
+    executors, so their length doesn't matter to Spark's driver.
+    """
+    commits = merged = 0
+    while max_commits is None or commits < max_commits:
+        chosen = not_merged(spark, table, pending)
+        if per_commit:
+            chosen = chosen.orderBy(*order).limit(per_commit)
+        chosen = chosen.select(table.batch_id).checkpoint(eager=True)
+        size = chosen.count()
+        if not size:
+            break
+        upsert(spark, table, rows.join(chosen, table.batch_id, "left_semi"), chosen)
+        commits, merged = commits + 1, merged + size
+        if not per_commit or size < per_commit:
+            break
+    return commits, merged
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

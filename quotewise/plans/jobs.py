@@ -20,7 +20,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,15 +36,17 @@ from quotewise.sources.landed import Landed
 
 
 TICKER_BUCKETS = 4
+NAMED_LOADS = 20  # failed loads that an error names; the log has all of them
 
 
 class LoadGuardError(RuntimeError):
-    """A price load in which no requested ticker loaded a row; nothing of it is written."""
+    """Price loads in which no requested ticker loaded a row; nothing of them is written."""
 
-    def __init__(self, load_id: int, requested: int):
-        super().__init__(f"price load {load_id} loaded none of its {requested} requested tickers")
-        self.load_id = load_id
-        self.requested = requested
+    def __init__(self, count: int, examples: Sequence[int]):
+        more = ", ..." if count > len(examples) else ""
+        super().__init__(f"{count} price load(s) loaded none of their tickers: {', '.join(map(str, examples))}{more}")
+        self.count = count
+        self.examples = list(examples)
 
 
 class NoUsableRatesError(RuntimeError):
@@ -98,12 +100,12 @@ def raw_rates_view(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """Outcome of an ingest run: merged batch ids, set-aside batches and the errors raised."""
+    """Outcome of an ingest run: how many batches were merged and set aside, in how many commits."""
 
-    merged: list[int] = field(default_factory=list)
-    rejected: list[int] = field(default_factory=list)
-    errors: list[Exception] = field(default_factory=list)
+    merged: int = 0
+    rejected: int = 0
     commits: int = 0
+    error: Exception | None = None
 
 
 def run_parallel(*steps: Callable[[], object]) -> list:
@@ -128,15 +130,6 @@ def _replace_load_partitions(df: DataFrame, path: str, dynamic: bool) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("load_id").parquet(path)
 
 
-def _commit_groups(ordered_ids: Sequence[int], per_commit: int | None) -> list[list[int]]:
-    ids = list(ordered_ids)
-    if not ids:
-        return []
-    if not per_commit or per_commit >= len(ids):
-        return [ids]
-    return [ids[i : i + per_commit] for i in range(0, len(ids), per_commit)]
-
-
 # --- prices ------------------------------------------------------------------------
 
 
@@ -144,7 +137,7 @@ def price_ingest_job(
     spark: SparkSession,
     landed: Landed,
     root: str,
-    on_failed_load: str = "skip",
+    on_failed_load: str = "raise",
     loads_per_commit: int | None = None,
     max_commits: int | None = None,
     scope: str = "all",
@@ -155,7 +148,7 @@ def price_ingest_job(
     (one pass over the feed serves both);
     a load whose guard fails is never written and raises ``LoadGuardError``
     (the other loads proceed either way: ``on_failed_load="raise"`` raises once
-    they are merged, ``"skip"`` only records the errors in the result). Loads already in the
+    they are merged, ``"skip"`` only records the error in the result). Loads already in the
     table's ledger are skipped, so re-running merges nothing twice. Pending
     loads are committed in time order, ``loads_per_commit`` at a time (all at
     once by default); ``max_commits`` stops early, as a stopped run would.
@@ -164,59 +157,53 @@ def price_ingest_job(
     ``scope="all"`` audits and considers every landed load. ``scope="pending"``
     is the everyday mode for a landing area that keeps its history: the
     loads requested in ``fetch_log`` but missing from the ledger are listed
-    first, and only their bars are read, through a literal ``load_id IN``
-    filter that prunes when the landing area is laid out by load. Bars of a
+    first, and only their bars are read, by a join that prunes files when the
+    landing area is laid out by load. Bars of a
     load with no request row at all are only seen with ``scope="all"``.
     """
     if on_failed_load not in ("skip", "raise"):
         raise ValueError("on_failed_load must be 'skip' or 'raise'")
     if scope not in ("all", "pending"):
         raise ValueError("scope must be 'all' or 'pending'")
+    U.ensure_checkpoint_dir(spark)
     table = raw_prices_table(root)
     if scope == "pending":
-        done = U.merged_ids(spark, table)
-        # One row per requested load: bounded by the loads landed.
-        ids = [r.load_id for r in landed.fetch_log.select("load_id").distinct().collect() if r.load_id not in done]
-        only = F.col("load_id").isin(ids)
+        new = U.not_merged(spark, table, landed.fetch_log.select("load_id").distinct()).checkpoint(eager=True)
         landed = Landed(
-            landed.bar_feed.filter(only), landed.fetch_log.filter(only), landed.fx_payloads, landed.listed_companies
+            landed.bar_feed.join(new, "load_id", "left_semi"),
+            landed.fetch_log.join(new, "load_id", "left_semi"),
+            landed.fx_payloads,
+            landed.listed_companies,
         )
     pairs = price_ingest.pair_counts(landed.bar_feed).persist()
     try:
         pairs.count()  # fill the cache once before the steps below read it concurrently
         audit = price_ingest.ingest_audit(landed.fetch_log, landed.bar_feed, pairs)
         guard = price_ingest.price_load_guard(landed.fetch_log, landed.bar_feed, pairs)
+        failing = guard.filter(~F.col("passes"))
         # Logs are partitioned by load. With scope "all" they cover every
         # landed load and are replaced whole; with scope "pending" only this
-        # run's load partitions are replaced. The collects return one row per
-        # load (bounded by the loads landed).
+        # run's load partitions are replaced.
         dynamic = scope == "pending"
-        _, _, verdicts, loads = run_parallel(
+        _, _, rejected, examples, loads = run_parallel(
             lambda: _replace_load_partitions(audit, os.path.join(root, "logs", "ingest_audit"), dynamic),
             lambda: _replace_load_partitions(guard, os.path.join(root, "logs", "price_load_guard"), dynamic),
-            lambda: guard.select("load_id", "requested", "passes").collect(),
-            lambda: price_ingest.loads_with_rows(landed.fetch_log, pairs).collect(),
+            lambda: failing.count(),
+            lambda: [r.load_id for r in failing.select("load_id").orderBy("load_id").limit(NAMED_LOADS).collect()],
+            lambda: price_ingest.loads_with_rows(landed.fetch_log, pairs).checkpoint(eager=True),
         )
     finally:
         pairs.unpersist()
-    failing = sorted((r.load_id, r.requested) for r in verdicts if not r.passes)
-    result = LoadResult(rejected=[f[0] for f in failing], errors=[LoadGuardError(*f) for f in failing])
-
-    done = U.merged_ids(spark, table)
-    order = [r.load_id for r in sorted(loads, key=lambda r: (r.load_start, r.load_id)) if r.load_id not in done]
     batch = price_ingest.kept_bars(landed.bar_feed, landed.fetch_log)
-    for n, group in enumerate(_commit_groups(order, loads_per_commit)):
-        if max_commits is not None and n >= max_commits:
-            break
-        rows = U.only_batches(spark, batch, "load_id", group)
-        U.upsert(spark, table, rows.select(*schemas.RAW_PRICE_COLUMNS, "load_id"), batch_ids=group)
-        result.merged.extend(group)
-        result.commits += 1
+    commits, merged = U.merge_pending(
+        spark, table, batch, loads, ["load_start", "load_id"], loads_per_commit, max_commits
+    )
     run_checks(spark, {"raw_stock_prices": raw_prices_view(spark, root)}, quality.RAW_PRICE_CHECKS,
                os.path.join(root, "checks", "raw_stock_prices"))
-    if result.errors and on_failed_load == "raise":
-        raise result.errors[0] if len(result.errors) == 1 else ExceptionGroup("price loads failed", result.errors)
-    return result
+    error = LoadGuardError(rejected, examples) if rejected else None
+    if error and on_failed_load == "raise":
+        raise error
+    return LoadResult(merged, rejected, commits, error)
 
 
 # --- rates ---------------------------------------------------------------------------
@@ -236,37 +223,39 @@ def fx_ingest_job(
     an entry. Payloads in the ledger are skipped; the rest commit in time order.
     The 6 raw rate checks are written to ``checks/raw_exchange_rates``.
     """
+    U.ensure_checkpoint_dir(spark)
     table = raw_rates_table(root)
     # Parsed once, used for the quarantine, the payload list and the flattening.
     classified = fx_ingest.classify_payloads(fx_payloads).persist()
-    result = LoadResult()
     try:
         rejected = classified.filter(F.col("verdict") != "ok").select(
             "payload_id", "requested_at", "verdict", "dates", "entries"
         )
         _replace(rejected, os.path.join(root, "logs", "rejected_payloads"))
-        done = U.merged_ids(spark, table)
-        seen = classified.select("payload_id", "requested_at", "verdict", "entries").collect()
-        new = [r for r in sorted(seen, key=lambda r: (r.requested_at, r.payload_id)) if r.payload_id not in done]
-        result.rejected = [r.payload_id for r in new if r.verdict != "ok"]
-        batch = fx_ingest.flatten_usable(classified)
-        usable = [r.payload_id for r in new if r.verdict == "ok"]
-        for n, group in enumerate(_commit_groups(usable, payloads_per_commit)):
-            if max_commits is not None and n >= max_commits:
-                break
-            rows = U.only_batches(spark, batch, "payload_id", group)
-            U.upsert(spark, table, rows.select(*schemas.RAW_RATE_COLUMNS, "payload_id"), batch_ids=group)
-            result.merged.extend(group)
-            result.commits += 1
-        # Rejected payloads count as seen, so a rerun with nothing new has nothing to complain about.
-        U.record_batches(spark, table, result.rejected)
+        listed = classified.select("payload_id", "requested_at", "verdict", "entries")
+        new = U.not_merged(spark, table, listed).checkpoint(eager=True)
+        bad = new.filter(F.col("verdict") != "ok")
+        n_new, n_bad, n_filled = new.agg(
+            F.count("*"), F.count_if(F.col("verdict") != "ok"), F.count_if(F.col("entries") > 0)
+        ).first()
+        commits, merged = U.merge_pending(
+            spark,
+            table,
+            fx_ingest.flatten_usable(classified),
+            new.filter(F.col("verdict") == "ok"),
+            ["requested_at", "payload_id"],
+            payloads_per_commit,
+            max_commits,
+        )
+        if n_bad:  # rejected payloads count as seen, so a rerun with nothing new has nothing to complain about
+            U.record_batches(table, bad)
     finally:
         classified.unpersist()
-    if not any(r.entries for r in new) and (new or not done):
-        raise NoUsableRatesError("no new payload yielded a usable rate entry")
+    if n_new and not n_filled:
+        raise NoUsableRatesError(f"none of {n_new} new payload(s) yielded a usable rate entry")
     run_checks(spark, {"raw_exchange_rates": raw_rates_view(spark, root)}, quality.RAW_RATE_CHECKS,
                os.path.join(root, "checks", "raw_exchange_rates"))
-    return result
+    return LoadResult(merged, n_bad, commits)
 
 
 # --- checks ----------------------------------------------------------------------------
@@ -397,9 +386,10 @@ def daily_refresh(spark: SparkSession, landed: Landed, root: str) -> DataFrame:
 
     Returns one row per written table with its row count (11 tables). Raw
     tables are upserted (idempotent), the rest replaced in full, so a rerun, or
-    a run started again after a stop, ends with the same tables.
+    a run started again after a stop, ends with the same tables. If a price load
+    loaded none of its tickers, the run raises once all tables are up to date.
     """
-    run_parallel(
+    loaded, _ = run_parallel(
         lambda: price_ingest_job(spark, landed, root, on_failed_load="skip"),
         lambda: fx_ingest_job(spark, landed.fx_payloads, root),
     )
@@ -411,10 +401,54 @@ def daily_refresh(spark: SparkSession, landed: Landed, root: str) -> DataFrame:
         lambda: run_checks(spark, tables, quality.ALL_CHECKS, os.path.join(root, "checks", "quality_report")),
         lambda: row_counts(tables, names).collect(),
     )
+    if loaded.error:
+        raise loaded.error
     rows = [(r.table_name, r.row_count) for r in counts] + [("quality_report", report.count())]
     return spark.createDataFrame(rows, "table_name string, row_count long")
 
 
+def refreshed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables that ``daily_refresh`` keeps under ``root``, as they are now; those not yet written are left out."""
+    tables = {"raw_stock_prices": raw_prices_view(spark, root), "raw_exchange_rates": raw_rates_view(spark, root)}
+    for name in MODEL_TABLES:
+        if U.path_exists(spark, table_path(root, name)):
+            tables[name] = read_model(spark, root, name)
+    report = os.path.join(root, "checks", "quality_report")
+    if U.path_exists(spark, report):
+        tables["quality_report"] = spark.read.schema(schemas.CHECK_REPORT).parquet(report)
+    return tables
+
+
+def refresh_with_changes(spark: SparkSession, landed: Landed, root: str) -> DataFrame:
+    """Run ``daily_refresh`` on the tables under ``root`` and report what changed in each of them.
+
+    The tables are copied to the checkpoint folder first. Returns (table_name, rows_before, rows_after, added,
+    removed); whole rows are compared, as often as they occur, so a changed row is one removed and one added.
+    """
+    U.ensure_checkpoint_dir(spark)
+    before = {name: df.checkpoint(eager=True) for name, df in refreshed_tables(spark, root).items()}
+    daily_refresh(spark, landed, root)
+    parts = []
+    for name, after in refreshed_tables(spark, root).items():
+        both = after.withColumn("_was", F.lit(0)).withColumn("_is", F.lit(1))
+        if name in before:
+            both = both.unionByName(before[name].withColumn("_was", F.lit(1)).withColumn("_is", F.lit(0)))
+        rows = both.groupBy(*after.columns).agg(F.sum("_was").alias("was"), F.sum("_is").alias("is"))
+        more = F.col("is") - F.col("was")
+        totals = {
+            "rows_before": F.sum("was"),
+            "rows_after": F.sum("is"),
+            "added": F.sum(F.greatest(more, F.lit(0))),
+            "removed": F.sum(F.greatest(-more, F.lit(0))),
+        }
+        parts.append(
+            rows.agg(*[F.coalesce(total, F.lit(0)).alias(column) for column, total in totals.items()]).select(
+                F.lit(name).alias("table_name"), *totals
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def row_counts(tables: dict[str, DataFrame], names: Sequence[str]) -> DataFrame:
     """One row per named table with its row count, empty tables included, computed in one job."""
     parts = [

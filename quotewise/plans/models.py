@@ -11,8 +11,8 @@ Each model is a function from DataFrames to a DataFrame; nothing here reads or
 writes storage. Thresholds are arguments with the project's defaults.
 
 Partitioning: the only wide step over bars is the per-ticker window of
-``stg_stock_prices``. The fact keeps that ``ticker`` partitioning because both
-of its lookups are broadcast, so per-ticker work downstream (volume baselines in
+``stg_stock_prices``. The fact keeps that ``ticker`` partitioning, as its
+lookups are broadcast or join on the ticker, so per-ticker work downstream (volume baselines in
 ``volatility_signals``) needs no further shuffle. A ticker's window holds one
 row per trading day, so its size is bounded by the calendar, not by the data.
 """
@@ -53,6 +53,7 @@ MARKET_CAP_CATEGORIES = ("Large Cap", "Mid Cap", "Small Cap")
 COMPLIANCE_VALUES = ("Yes", "No")
 SIGNAL_TYPES = ("EXTREME_GAIN", "EXTREME_LOSS", "HIGH_VOLUME_SPIKE", "PRICE_RANGE_ANOMALY")
 SIGNAL_SEVERITIES = ("LOW", "MEDIUM", "HIGH")
+NO_SIGNAL = "NONE"
 
 
 def year_month(col: str | F.Column) -> F.Column:
@@ -181,8 +182,8 @@ def fact_daily_prices(
     A ticker listed twice yields two rows; an unknown ticker keeps one row with
     NULL attributes. Rates are matched on the exact day, never carried forward.
 
-    Both lookups are broadcast: the daily rate has one row per calendar day,
-    and the dimension is broadcast only after its row count is checked.
+    The daily rate is broadcast, as it has one row per calendar day; how to join
+    the dimension is left to Spark, which knows its measured size.
     """
     companies = dim.select(
         "ticker", "company_name", "sector", "subsector", "is_shariah_compliant"
@@ -283,14 +284,14 @@ def volume_stats(fact: DataFrame) -> DataFrame:
     )
 
 
-def volatility_signals(
+def bars_with_signals(
     fact: DataFrame,
     extreme_pct: float = EXTREME_MOVE_PCT,
     high_pct: float = HIGH_SEVERITY_PCT,
     spike_sd: float = VOLUME_SPIKE_SD,
     range_share: float = RANGE_ANOMALY_SHARE,
 ) -> DataFrame:
-    """Stock-days with an extreme return, a volume spike or a wide range; one signal each.
+    """Every fact row with its signal: an extreme return, a volume spike or a wide range, or null for none.
 
     The volume baseline of a ticker covers every fact row of that ticker. It is
     computed as a window over ``ticker``, which the fact is already partitioned
@@ -299,28 +300,31 @@ def volatility_signals(
     w = Window.partitionBy("ticker")
     avg_v, std_v = F.avg("volume").over(w), F.stddev_samp("volume").over(w)
     ret = F.col("daily_return_pct")
-    signal = (
+    signal = F.when(
+        ret.isNotNull(),
         F.when(ret >= extreme_pct, "EXTREME_GAIN")
         .when(ret <= -extreme_pct, "EXTREME_LOSS")
         .when(F.col("volume") > avg_v + spike_sd * std_v, "HIGH_VOLUME_SPIKE")
-        .when(F.col("price_range") > F.col("close_price") * range_share, "PRICE_RANGE_ANOMALY")
+        .when(F.col("price_range") > F.col("close_price") * range_share, "PRICE_RANGE_ANOMALY"),
     )
     severity = (
         F.when(F.abs(ret) >= high_pct, "HIGH").when(F.abs(ret) >= extreme_pct, "MEDIUM").otherwise("LOW")
     )
-    return (
-        fact.select(
-            "ticker",
-            "company_name",
-            "trade_date",
-            "sector",
-            "close_price",
-            "daily_return_pct",
-            signal.alias("signal_type"),
-            severity.alias("signal_severity"),
-        )
-        .filter(ret.isNotNull() & F.col("signal_type").isNotNull())
-    )
+    return fact.select(
+        "ticker",
+        "company_name",
+        "trade_date",
+        "sector",
+        "close_price",
+        "daily_return_pct",
+        signal.alias("signal_type"),
+        severity.alias("_severity"),
+    ).select("*", F.when(F.col("signal_type").isNotNull(), F.col("_severity")).alias("signal_severity")).drop("_severity")
+
+
+def volatility_signals(fact: DataFrame) -> DataFrame:
+    """Stock-days with an extreme return, a volume spike or a wide range; one signal each."""
+    return bars_with_signals(fact).filter(F.col("signal_type").isNotNull())
 
 
 def extreme_moves(staged_prices: DataFrame, threshold_pct: float = EXTREME_MOVE_PCT) -> DataFrame:

@@ -210,8 +210,8 @@ def feed_rejections(bar_feed: DataFrame, fetch_log: DataFrame) -> DataFrame:
     )
 
 
-def bar_revisions(batch: DataFrame) -> DataFrame:
-    """Bars whose close differs between loads: number of loads, first and final close."""
+def revised_bars(batch: DataFrame) -> DataFrame:
+    """Bars whose close differs between loads, with their first and final close and when each was loaded."""
     first, final = first_and_last(["ingested_at", "load_id"], "close_price")
     g = batch.groupBy(*BAR_KEY).agg(
         F.count(F.lit(1)).alias("loads"),
@@ -219,11 +219,18 @@ def bar_revisions(batch: DataFrame) -> DataFrame:
         F.max("close_price").alias("_hi"),
         first.alias("first_close"),
         final.alias("final_close"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("final_ingested_at"),
     )
+    return g.filter(F.col("_lo") != F.col("_hi")).drop("_lo", "_hi")
+
+
+def bar_revisions(batch: DataFrame) -> DataFrame:
+    """Bars whose close differs between loads: number of loads, first and final close."""
     change = F.try_divide(F.col("final_close") - F.col("first_close"), F.col("first_close")) * 100
-    return g.filter(F.col("_lo") != F.col("_hi")).select(
+    return revised_bars(batch).select(
         *BAR_KEY,
-        F.col("loads").cast("long").alias("loads"),
+        "loads",
         "first_close",
         "final_close",
         round_half_away(change, 4).alias("change_pct"),

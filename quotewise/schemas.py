@@ -41,6 +41,17 @@ LISTING_REGISTER = struct(
     ("delisting_reason", S),
 )
 
+CORPORATE_ACTIONS = struct(
+    ("action_id", L),
+    ("ticker", S),
+    ("ex_date", D),
+    ("announced_at", TS),
+    ("action_type", S),
+    ("status", S),
+    ("cash_amount", DB),
+    ("price_factor", DB),
+)
+
 BAR_FEED = struct(
     ("ticker", S),
     ("trade_date", D),

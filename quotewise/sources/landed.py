@@ -1,4 +1,4 @@
-"""Readers for the four landed inputs.
+"""Readers for the landed inputs.
 
 Every reader declares its schema; a landed table is a Parquet file or folder
 named after the table under one landing root. The company list may also come as
@@ -20,6 +20,7 @@ FETCH_LOG = "fetch_log"
 FX_PAYLOADS = "fx_payloads"
 LISTED_COMPANIES = "listed_companies"
 LISTING_REGISTER = "listing_register"
+CORPORATE_ACTIONS = "corporate_actions"
 
 _SCHEMAS = {
     BAR_FEED: schemas.BAR_FEED,
@@ -27,6 +28,7 @@ _SCHEMAS = {
     FX_PAYLOADS: schemas.FX_PAYLOADS,
     LISTED_COMPANIES: schemas.COMPANY_LIST,
     LISTING_REGISTER: schemas.LISTING_REGISTER,
+    CORPORATE_ACTIONS: schemas.CORPORATE_ACTIONS,
 }
 
 

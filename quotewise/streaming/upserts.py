@@ -62,7 +62,7 @@ def price_batch_applier(spark: SparkSession, fetch_log: DataFrame, root: str):
 
     def apply(bars: DataFrame, batch_id: int) -> None:
         batch = price_ingest.ingest_prices(bars, fetch_log)
-        U.upsert(spark, table, batch.select(*schemas.RAW_PRICE_COLUMNS, "load_id"), batch_ids=[])
+        U.upsert(spark, table, batch.select(*schemas.RAW_PRICE_COLUMNS, "load_id"), record=False)
 
     return apply
 
@@ -95,7 +95,7 @@ def payload_batch_applier(spark: SparkSession, root: str):
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy("batch").parquet(quarantine)
             rows = fx_ingest.flatten_usable(classified)
-            U.upsert(spark, table, rows.select(*schemas.RAW_RATE_COLUMNS, "payload_id"), batch_ids=[])
+            U.upsert(spark, table, rows.select(*schemas.RAW_RATE_COLUMNS, "payload_id"), record=False)
         finally:
             classified.unpersist()
 

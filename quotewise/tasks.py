@@ -20,10 +20,22 @@ from pyspark.sql import functions as F
 
 from quotewise import schemas
 from quotewise.operators import upsert as U
-from quotewise.plans import companies, fx_ingest, jobs, models, price_ingest, quality, reports
+from quotewise.plans import (
+    backfill,
+    companies,
+    dividends,
+    fx_ingest,
+    jobs,
+    models,
+    price_ingest,
+    quality,
+    reports,
+    signals,
+)
 from quotewise.plans.chain import Chain
 from quotewise.sources.landed import (
     BAR_FEED,
+    CORPORATE_ACTIONS,
     FX_PAYLOADS,
     LISTED_COMPANIES,
     LISTING_REGISTER,
@@ -243,6 +255,19 @@ def bar_revisions(spark: SparkSession, landing_root: str) -> DataFrame:
     return price_ingest.bar_revisions(chain(spark, landing_root).price_batch)
 
 
+def revision_causes(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Whether dividends explain each revised bar, or the vendor corrected it."""
+    actions = read_landed(spark, landing_root, CORPORATE_ACTIONS)
+    return dividends.revision_causes(chain(spark, landing_root).price_batch, actions)
+
+
+def price_backfill_plan(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Date ranges to request again: trading days of listed companies without a raw price."""
+    c = chain(spark, landing_root)
+    register = read_landed(spark, landing_root, LISTING_REGISTER)
+    return backfill.price_backfill_plan(c.raw_prices, c.landed.listed_companies, register)
+
+
 def fx_revisions(spark: SparkSession, landing_root: str) -> DataFrame:
     return fx_ingest.fx_revisions(chain(spark, landing_root).rate_batch)
 
@@ -320,6 +345,40 @@ def fx_coverage_gaps(spark: SparkSession, landing_root: str) -> DataFrame:
     )
 
 
+# --- one dividend basis ---------------------------------------------------------------
+
+
+def _readjusted(spark: SparkSession, landing_root: str, c: Chain) -> DataFrame:
+    return dividends.readjusted_prices(c.raw_prices, read_landed(spark, landing_root, CORPORATE_ACTIONS))
+
+
+def readjusted_prices(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Store and return the raw prices with all dividends applied; the raw table stays as it is."""
+    root = workspace(spark, landing_root, "readjusted_prices")
+    return jobs.replace_table(_readjusted(spark, landing_root, chain(spark, landing_root)), root, "readjusted_prices")
+
+
+def signal_corrections(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Signals that are false or missed because stored prices mix dividend bases.
+
+    The corrected bars and the signals among them are stored as tables of their own.
+    """
+    root = workspace(spark, landing_root, "signal_corrections")
+    c = chain(spark, landing_root)
+    corrected = signals.corrected_bars(_readjusted(spark, landing_root, c), c.dim_companies, c.fx_daily_rate)
+    corrected = jobs.replace_table(corrected, root, "corrected_bars")
+    jobs.replace_table(corrected.filter("signal_type is not null"), root, "corrected_signals")
+    return signals.signal_corrections(models.bars_with_signals(c.fact_daily_prices), corrected)
+
+
+def signal_event_study(spark: SparkSession, landing_root: str) -> DataFrame:
+    """What follows a volatility signal, on readjusted prices."""
+    c = chain(spark, landing_root)
+    return signals.signal_event_study(
+        signals.corrected_bars(_readjusted(spark, landing_root, c), c.dim_companies, c.fx_daily_rate)
+    )
+
+
 # --- reports --------------------------------------------------------------------------
 
 

@@ -27,6 +27,10 @@ def price_rows(spark, rows):
     )
 
 
+def ledger(spark, table):
+    return sorted(r.batch_id for r in U.merged_batches(spark, table).collect())
+
+
 def stored(spark, table):
     return sorted((r.ticker, r.trade_date, r.close_price) for r in U.read_table(spark, table).collect())
 
@@ -36,7 +40,7 @@ def test_upsert_keeps_untouched_keys(spark, scratch):
     U.upsert(spark, table, price_rows(spark, [("A", D1, 1.0, 1, 1), ("B", D1, 2.0, 1, 1), ("A", D0, 3.0, 1, 1)]))
     U.upsert(spark, table, price_rows(spark, [("A", D1, 9.0, 2, 2), ("A", D2, 4.0, 2, 2)]))
     assert stored(spark, table) == [("A", D0, 3.0), ("A", D1, 9.0), ("A", D2, 4.0), ("B", D1, 2.0)]
-    assert U.merged_ids(spark, table) == {1, 2}
+    assert ledger(spark, table) == [1, 2]
 
 
 def test_upsert_is_idempotent_and_order_free(spark, scratch):
@@ -70,11 +74,14 @@ def test_price_job_resumes_and_equals_one_merge(spark, scratch, data_dir):
     jobs.price_ingest_job(spark, landed, full)
     part = scratch + "/part"
     first = jobs.price_ingest_job(spark, landed, part, loads_per_commit=2, max_commits=2)
-    assert first.commits == 2
+    assert (first.commits, first.merged) == (2, 4)
+    before = ledger(spark, jobs.raw_prices_table(part))
     again = jobs.price_ingest_job(spark, landed, part, loads_per_commit=3)
-    assert not set(first.merged) & set(again.merged)
+    after = ledger(spark, jobs.raw_prices_table(part))
+    assert len(before) == 4 and len(after) == len(set(after)) == 4 + again.merged  # no load twice
+    assert after == ledger(spark, jobs.raw_prices_table(full))
     rerun = jobs.price_ingest_job(spark, landed, part)
-    assert rerun.merged == []
+    assert (rerun.merged, rerun.commits) == (0, 0)
     assert bag(jobs.raw_prices_view(spark, full).collect()) == bag(jobs.raw_prices_view(spark, part).collect())
     report = spark.read.parquet(part + "/checks/raw_stock_prices").collect()
     assert len(report) == 13
@@ -91,7 +98,7 @@ def test_price_job_raises_on_empty_load(spark, scratch):
         jobs.price_ingest_job(spark, landed, scratch, on_failed_load="raise")
     assert not U.table_exists(spark, scratch + "/raw_stock_prices", jobs.raw_prices_table(scratch).schema)
     result = jobs.price_ingest_job(spark, landed, scratch, on_failed_load="skip")
-    assert result.rejected == [5] and isinstance(result.errors[0], jobs.LoadGuardError)
+    assert result.rejected == 1 and result.error.examples == [5]
 
 
 def test_fx_job_raises_without_usable_payloads(spark, scratch):
@@ -131,7 +138,7 @@ def test_good_loads_are_merged_before_a_bad_one_raises(spark, scratch):
     feed = spark.createDataFrame(bars, schemas.BAR_FEED)
     fetch = spark.createDataFrame([(i, i, "A", D0, D2, ts, None) for i in (5, 6)], schemas.FETCH_LOG)
     landed = Landed(feed, fetch, spark.createDataFrame([], schemas.FX_PAYLOADS), None)
-    with pytest.raises(jobs.LoadGuardError, match="load 5 "):
+    with pytest.raises(jobs.LoadGuardError, match=": 5$"):
         jobs.price_ingest_job(spark, landed, scratch, on_failed_load="raise")
     assert [r.close_price for r in jobs.raw_prices_view(spark, scratch).collect()] == [2.0]
 
@@ -142,11 +149,11 @@ def test_fx_job_raises_when_all_new_payloads_are_bad(spark, scratch):
     bad = (2, ts, "EUR", "USD", D0, D2, 502, "Bad Gateway")
     hollow = (3, ts, "EUR", "USD", D0, D2, 200, '{"base": "EUR", "rates": {"2025-02-28": {}}}')
     frame = lambda *rows: spark.createDataFrame(rows, schemas.FX_PAYLOADS)
-    assert jobs.fx_ingest_job(spark, frame(good), scratch).merged == [1]
+    assert jobs.fx_ingest_job(spark, frame(good), scratch).merged == 1
     for rows in ((good, bad), (good, bad, hollow)):
         with pytest.raises(jobs.NoUsableRatesError):
             jobs.fx_ingest_job(spark, frame(*rows), scratch)
-        assert jobs.fx_ingest_job(spark, frame(*rows), scratch).merged == []  # nothing new
+        assert jobs.fx_ingest_job(spark, frame(*rows), scratch).merged == 0  # nothing new
     assert jobs.raw_rates_view(spark, scratch).count() == 1
 
 
@@ -157,6 +164,18 @@ def test_pending_scope_reads_only_new_loads(spark, scratch, data_dir):
     daily = scratch + "/daily"
     first = jobs.price_ingest_job(spark, landed, daily, loads_per_commit=3, max_commits=1, scope="pending")
     rest = jobs.price_ingest_job(spark, landed, daily, scope="pending")
-    assert not set(first.merged) & set(rest.merged)
-    assert jobs.price_ingest_job(spark, landed, daily, scope="pending").merged == []
+    merged = ledger(spark, jobs.raw_prices_table(daily))
+    assert first.merged == 3 and len(merged) == len(set(merged)) == 3 + rest.merged
+    assert jobs.price_ingest_job(spark, landed, daily, scope="pending").merged == 0
     assert bag(jobs.raw_prices_view(spark, full).collect()) == bag(jobs.raw_prices_view(spark, daily).collect())
+
+
+def test_refreshing_again_changes_nothing(spark, scratch, data_dir):
+    from quotewise.sources.landed import load_landed
+
+    landed = load_landed(spark, f"{data_dir}/sf0.001")
+    first = jobs.refresh_with_changes(spark, landed, scratch).collect()
+    assert len(first) == 11 and all(r.rows_before == r.removed == 0 and r.added == r.rows_after for r in first)
+    again = jobs.refresh_with_changes(spark, landed, scratch).collect()
+    assert [(r.table_name, r.rows_after) for r in again] == [(r.table_name, r.rows_after) for r in first]
+    assert all(r.added == r.removed == 0 and r.rows_before == r.rows_after for r in again)
