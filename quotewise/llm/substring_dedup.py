@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from quotewise.llm.common import byte_list, parts, stored
 
 GEAR = np.random.default_rng(2016).integers(0, 2**32, size=256, dtype=np.uint32)
+REACH = 32  # bytes that a hash depends on
+_SLICE = 1 << 20
 
 
 def gear_hashes(text: bytes) -> np.ndarray:
@@ -29,89 +31,112 @@ def gear_hashes(text: bytes) -> np.ndarray:
     return h
 
 
-def chunk_ends(text: bytes, min_size: int, mean_size: int, max_size: int) -> list[int]:
+def chunk_ends(text: bytes, window: int) -> list[int]:
     """Where the chunks of ``text`` end.
 
-    A chunk ends where the hash's top bits are zero, at least ``min_size`` and at most ``max_size`` bytes
-    after the last end. Ends depend on the bytes just before them, so they move with the text that an
-    insertion shifts.
+    Of every ``window`` neighbouring hashes the smallest, the last one if several are, ends a chunk. So no
+    chunk is longer than ``window`` bytes, but the first by up to ``REACH``, and ends depend on nothing but the
+    bytes near them: wherever a passage stands, it is cut at the same places. In text that repeats itself
+    within a window, ends that aren't needed are left out.
+    """
+    found = [np.zeros(0, dtype=np.int64)]
+    values = [np.zeros(0, dtype=np.uint64)]
+    for at in range(REACH - 1, len(text) - window + 1, _SLICE):
+        hashes = gear_hashes(text[at - REACH + 1 : at + _SLICE + window - 1])[REACH - 1 :].astype(np.uint64)
+        lowest = hashes << np.uint64(32) | np.arange(len(hashes), 0, -1, dtype=np.uint64)
+        width = 1
+        while width < window:
+            step = min(width, window - width)
+            lowest = np.minimum(lowest[:-step], lowest[step:])
+            width += step
+        lowest = lowest[np.flatnonzero(np.diff(lowest, prepend=~lowest[:1]))]
+        found.append(at + 1 + len(hashes) - (lowest & np.uint64(2**32 - 1)).astype(np.int64))
+        values.append(lowest >> np.uint64(32))
+    ends, first = np.unique(np.concatenate(found), return_index=True)
+    value = np.concatenate(values)[first]
+    same = value[1:] == value[:-1]
+    ends = ends.tolist()
+    if (same[1:] & same[:-1]).any():
+        kept = ends[:1]
+        for i in range(1, len(ends)):
+            if not (i < len(same) and same[i - 1] and same[i] and ends[i + 1] - kept[-1] <= window):
+                kept.append(ends[i])
+        ends = kept
+    return ends if ends and ends[-1] == len(text) else [*ends, len(text)]
+
+
+def chunks(documents: DataFrame, window: int) -> DataFrame:
+    """(high, low: digest, doc_id, start, end, again: whether the document has the chunk before), in bytes.
+
+    A chunk is taken with the ``REACH`` bytes before it, on which its beginning depends, but not with any of
+    the place where the document has it first.
     """
-    zero_bits = max((mean_size - min_size).bit_length() - 1, 1)
-    cuts = np.flatnonzero(gear_hashes(text) >> np.uint32(32 - zero_bits) == 0) + 1
-    ends, last = [], 0
-    for cut in [*cuts.tolist(), len(text)]:
-        while cut - last > max_size:
-            last += max_size
-            ends.append(last)
-        if cut - last >= min_size or (cut == len(text) and cut > last):
-            last = cut
-            ends.append(last)
-    return ends
-
-
-def chunks(documents: DataFrame, min_size: int, mean_size: int, max_size: int) -> DataFrame:
-    """(digest, doc_id, start, end, again: whether the document has the chunk before) of all chunks, in bytes."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_128_digest
         for part in parts(batches, "text", 4 << 20):
             digests, ids, starts, stops, again = [], [], [], [], []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), byte_list(part.column("text"))):
-                if not text:
+                if not text or len(text) < REACH:
                     continue
-                ends = chunk_ends(text, min_size, mean_size, max_size)
-                begins = [0, *ends[:-1]]
-                if ends[-1] - begins[-1] < min_size:  # a short rest says nothing about the text
-                    ends.pop()
-                    begins.pop()
+                ends = chunk_ends(text, window)
+                begins = [0, *(e - REACH for e in ends[:-1])]
                 own = [digest(text[a:b]) for a, b in zip(begins, ends)]
-                seen: set[bytes] = set()
-                again += [d in seen or seen.add(d) is not None for d in own]
+                seen: dict[bytes, int] = {}
+                firsts = [seen.setdefault(d, b) for d, b in zip(own, ends)]
+                again += [f < b for f, b in zip(firsts, ends)]
+                starts += [max(a, f) if f < b else a for a, f, b in zip(begins, firsts, ends)]
                 digests += own
                 ids += [doc_id] * len(own)
-                starts += begins
                 stops += ends
+            halves = np.frombuffer(b"".join(digests), dtype="<i8").reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(digests, pa.binary()),
+                    pa.array(halves[:, 0].copy()),
+                    pa.array(halves[:, 1].copy()),
                     pa.array(ids, pa.int64()),
                     pa.array(starts, pa.int32()),
                     pa.array(stops, pa.int32()),
                     pa.array(again, pa.bool_()),
                 ],
-                ["digest", "doc_id", "start", "end", "again"],
+                ["high", "low", "doc_id", "start", "end", "again"],
             )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "digest binary, doc_id long, start int, end int, again boolean"
+        run, "high long, low long, doc_id long, start int, end int, again boolean"
     )
 
 
-def repeated_passages(
-    documents: DataFrame, min_size: int = 32, mean_size: int = 64, max_size: int = 256, min_bytes: int = 128
-) -> DataFrame:
+def repeated_passages(documents: DataFrame, window: int = 64, min_bytes: int = 128) -> DataFrame:
     """Passages that an earlier document, or an earlier place of the same one, already holds.
 
     Documents are cut into chunks by their content, and chunks compared by a 128-bit digest. Every
     chunk stays where it occurs first, in the document with the smallest id; its other occurrences are
     repeats. Repeats that touch are merged, and those of at least ``min_bytes`` bytes returned:
     (doc_id, start, end: in bytes of the UTF-8 text, first_doc_id: smallest document holding part of it).
-    A passage's first and last chunk reach beyond it, so up to a chunk at either end isn't reported; the
-    defaults find what is longer than about 50 words and leave single shared sentences alone.
+    Up to ``window`` - 1 bytes at either end of a passage belong to chunks that reach beyond it and aren't
+    reported. So every passage of ``min_bytes`` + 2 * ``window`` - 2 bytes is found, by default 254 or about
+    50 short words, unless it begins or ends in text that repeats itself within a window; nothing shorter than
+    ``min_bytes`` is, which leaves short shared sentences alone.
 
     Null and empty texts and rows without an id have no passages. Rows that share an id count as one
     document. Only ``doc_id`` and ``text`` are read.
     """
     rows = documents.where("doc_id is not null and text <> ''")
-    found = stored(chunks(rows, min_size, mean_size, max_size), "chunks")
+    found = stored(chunks(rows, window), "chunks")
     firsts = stored(
-        found.groupBy("digest")
+        found.groupBy("high", "low")
         .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.max("again").alias("within"))
         .where("first_doc_id < last or within")
-        .select("digest", "first_doc_id"),
+        .select("high", "low", "first_doc_id"),
         "repeated-chunks",
     )
-    repeats = found.join(firsts, "digest").where("doc_id > first_doc_id or again").drop("digest", "again").distinct()
+    repeats = (
+        found.join(firsts, ["high", "low"])
+        .where("doc_id > first_doc_id or again")
+        .drop("high", "low", "again")
+        .distinct()
+    )
     before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
     return (

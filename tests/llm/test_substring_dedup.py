@@ -20,11 +20,11 @@ def test_chunks_follow_the_text_after_an_insertion():
     longer = text[:50] + b"something new" + text[50:]
 
     def split(t):
-        ends = chunk_ends(t, 32, 64, 256)
+        ends = chunk_ends(t, 64)
         return {t[a:b] for a, b in zip([0, *ends], ends)}
 
     sizes = [len(c) for c in split(text)]
-    assert len(split(text) - split(longer)) <= 4 and max(sizes) <= 256 and len(sizes) > 100
+    assert len(split(text) - split(longer)) <= 4 and max(sizes) <= 95 and len(sizes) > 100
 
 
 def test_planted_passages_are_found_and_other_documents_left_alone(spark):
@@ -49,6 +49,35 @@ def test_planted_passages_are_found_and_other_documents_left_alone(spark):
     assert all((kept[i] == t) == (i not in planted or i % 5 == 0) for i, t in enumerate(texts))
 
 
+def test_every_shared_passage_of_51_words_is_found(spark):
+    rng = random.Random(11)
+    texts, passages = [], []
+    for k in range(1500):
+        size = rng.choice([5, 6, 7])  # bytes a word, with its space
+        passages.append(" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=size - 1)) for _ in range(51)))
+        texts += [f"{sentence(rng, rng.randint(0, 40))} {passages[k]} {sentence(rng, rng.randint(0, 40))}" for _ in "ab"]
+    rows = repeated_passages(documents(spark, texts)).collect()
+    assert sorted((r["doc_id"], r["first_doc_id"]) for r in rows) == [(i + 1, i) for i in range(0, len(texts), 2)]
+    for r in rows:
+        found = texts[r["doc_id"]].encode()[r["start"] : r["end"]]
+        assert found.strip().decode("utf-8", "ignore") in texts[r["first_doc_id"]]
+
+
+def test_chunks_of_text_that_repeats_itself_stay_few_and_equal():
+    for period in (b" ", b"ab ", b"0123456789" * 3):
+        text = b"one" * 20 + period * 5000
+        ends = chunk_ends(text, 64)
+        assert ends[-1] == len(text) and len(ends) < len(text) / 25
+        assert max(b - a for a, b in zip(ends, ends[1:])) <= 64
+        assert len({text[a:b] for a, b in zip(ends[5:-3], ends[6:-2])}) == 1
+
+
+def test_chunks_of_long_texts_do_not_depend_on_slices():
+    text = random.Random(12).randbytes((1 << 20) + 5000)
+    late = [e - 7000 for e in chunk_ends(text, 64) if e > 7200]
+    assert late == [e for e in chunk_ends(text[7000:], 64) if e > 200]
+
+
 def test_odd_texts_and_copies(spark):
     texts = odd_texts()
     texts.append(texts[8])
