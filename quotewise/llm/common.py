@@ -51,6 +51,13 @@ def words(text: bytes | None) -> list[bytes]:
     return text.translate(_WORD_BYTES).split() if text else []
 
 
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of ``words(text)`` starts and ends, in bytes."""
+    inside = np.frombuffer(text.translate(_WORD_BYTES), dtype=np.uint8) != 32
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
 def parts(batches: Iterable[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts in ``column`` take about ``limit`` bytes in each part."""
     for batch in batches:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quotewise.llm.common import byte_list, parts, words
+from quotewise.llm.common import byte_list, parts, stored, word_places, words
 from quotewise.llm.fm_index import FMIndex
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -87,29 +89,51 @@ def contamination(
     Null and empty texts have no words. Repeated documents are searched as often as they occur; repeated
     items count once. Items without an id mark words but aren't listed. Only the named columns are read.
     """
+    found = _marked(documents.select(F.col("doc_id").cast("long"), "text"), benchmark, window, block_bytes)
+    return found.select("doc_id", "n_words", "spans", _n_hit().alias("n_hit"), F.array_sort("items").alias("items"))
+
+
+def _n_hit() -> Column:
+    return F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+
+
+def _marked(
+    documents: DataFrame, benchmark: DataFrame, window: int, block_bytes: int, cut: bool = False
+) -> DataFrame:
+    """Add n_words, spans and items to ``documents``, which has a column to keep and the text.
+
+    The text comes back without the spans if ``cut`` is set, and else as null.
+    """
     spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary").alias("text"))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1
     found = documents.select(
-        F.col("doc_id").cast("long"),
-        "text",
+        "*",
         F.lit(0).cast("long").alias("n_words"),
         F.expr("cast(array() as array<struct<start: long, end: long>>)").alias("spans"),
         F.expr("cast(array() as array<string>)").alias("items"),
     )
+    added = StructType.fromDDL("n_words long, spans array<struct<start: long, end: long>>, items array<string>")
+    schema = StructType([*documents.schema.fields, *added.fields])
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         sent = spark.sparkContext.broadcast([(r["item_id"], bytes(r["text"] or b"")) for r in chosen])
-        found = found.mapInArrow(
-            _search(sent, window, with_text=block < blocks - 1),
-            "doc_id long, text string, n_words long, spans array<struct<start: long, end: long>>, items array<string>",
-        )
-    hits = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return found.select("doc_id", "n_words", "spans", hits.alias("n_hit"), F.array_sort("items").alias("items"))
+        last = block == blocks - 1
+        found = found.mapInArrow(_search(sent, window, with_text=cut or not last, cut=cut and last), schema)
+    return found
 
 
-def _search(sent, window: int, with_text: bool):
+def _without(text: bytes | None, spans: list[dict]) -> bytes | None:
+    """``text`` without the words in ``spans`` and what stands between them."""
+    if not spans:
+        return text
+    starts, ends = word_places(text)
+    edges = [0, *(int(p) for s in spans for p in (starts[s["start"]], ends[s["end"] - 1])), len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+
+
+def _search(sent, window: int, with_text: bool, cut: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = Phrases(sent.value, window)
         for part in parts(batches, "text"):
@@ -123,21 +147,43 @@ def _search(sent, window: int, with_text: bool):
                 spans.append(_spans(own, before[i]) if before[i] or own.any() else [])
                 at += len(text) + 1
                 known[i] = list({*known[i], *items.get(i, ())} - {None})
+            kept = part.column("text") if with_text else pa.nulls(len(texts), pa.string())
+            if cut and any(spans):
+                rest = [_without(t, s) for t, s in zip(byte_list(kept), spans)]
+                kept = pa.array(rest, pa.large_binary()).cast(pa.large_string()).cast(kept.type)
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column("doc_id"),
-                    part.column("text") if with_text else pa.nulls(len(texts), pa.string()),
+                    part.column(0),
+                    kept,
                     pa.array([len(t) for t in texts], pa.int64()),
                     pa.array(spans, _SPANS),
                     pa.array(known, pa.list_(pa.string())),
                 ],
-                ["doc_id", "text", "n_words", "spans", "items"],
+                part.schema.names,
             )
 
     return run
 
 
-def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents that hold no window of a benchmark item, all columns unchanged."""
-    found = contamination(documents, benchmark, window).where("n_hit > 0").select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti")
+def without_passages(
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 16 << 20
+) -> DataFrame:
+    """``documents`` without the passages that ``contamination`` finds in them; the rest of each text stays as it is.
+
+    Words that meet where a passage was may form another one, so texts are searched until none is left. Documents
+    of which no word remains are dropped. Other columns are unchanged, also if they describe the text. Rows are
+    handled one by one, whatever their ids.
+
+    An item shorter than ``window`` words is cut out wherever it stands as a whole, so a benchmark shouldn't hold
+    items of one or two common words.
+    """
+    others = F.struct(*(c for c in documents.columns if c != "text")).alias("others")
+    waiting, clean = documents.select(others, "text"), []
+    while not clean or not waiting.isEmpty():
+        found = _marked(waiting, benchmark, window, block_bytes, cut=True)
+        found = stored(
+            found.select("others", "text", "n_words", _n_hit().alias("n_hit")), "searched-documents"
+        )
+        clean.append(found.where("n_hit = 0").select("others.*", "text").select(documents.columns))
+        waiting = found.where("n_hit > 0 and n_hit < n_words").select("others", "text")
+    return reduce(DataFrame.union, clean)

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from quotewise.llm.decontaminate import contamination, without_contaminated
+from quotewise.llm.decontaminate import contamination, without_passages
 from quotewise.llm.fm_index import FMIndex
 from tests.llm.texts import documents, odd_texts, sentence
 
@@ -59,9 +59,31 @@ def test_matches_comparing_every_window(spark):
         rows = contamination(docs, benchmark, block_bytes=block_bytes).collect()
         assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in rows} == expected
         assert all(sum(s["end"] - s["start"] for s in r["spans"]) == r["n_hit"] for r in rows)
-    clean = without_contaminated(docs, benchmark)
-    assert clean.columns == docs.columns
-    assert {r["doc_id"] for r in clean.collect()} == {i for i, e in expected.items() if not e[1]}
+    for block_bytes in (1 << 20, 500):
+        clean = without_passages(docs, benchmark, block_bytes=block_bytes)
+        assert clean.columns == docs.columns
+        kept = {r["doc_id"]: r["text"] for r in clean.collect()}
+        assert all(kept[i] == texts[i] for i, e in expected.items() if not e[1])
+        assert all(len(words(kept[i])) <= e[0] - e[1] for i, e in expected.items() if i in kept)
+        assert all(e[1] for i, e in expected.items() if i not in kept)
+        assert not any(r["n_hit"] for r in contamination(clean, benchmark).collect())
+
+
+def test_only_the_passage_is_cut_out_of_a_document(spark):
+    item = "One two three four five six seven eight nine ten eleven."
+    texts = [
+        f"Änd before,\n\tit: {item} After  it — stays!",
+        "one two three four five " + item + " six seven eight nine ten and more",
+        f"({item})",
+        "nothing of it",
+    ]
+    docs = documents(spark, texts).drop("doc_id").selectExpr("cast(null as long) doc_id", "*", "1 as one")
+    clean = without_passages(docs, spark.createDataFrame([("1", item)], "item_id string, text string"))
+    assert sorted((r["text"], r["n_chars"], r["one"]) for r in clean.collect()) == [
+        (" and more", len(texts[1]), 1),
+        ("nothing of it", len(texts[3]), 1),
+        ("Änd before,\n\tit: . After  it — stays!", len(texts[0]), 1),
+    ]
 
 
 def test_empty_tables(spark):
