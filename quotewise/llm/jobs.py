@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewise.llm import (
+    byte_pairs,
     decontaminate,
     embedding_dedup,
     license_scan,
@@ -17,8 +19,9 @@ from quotewise.llm import (
     simhash,
     substring_dedup,
     token_planes,
+    vector_codes,
 )
-from quotewise.llm.common import read_table, shared_folder
+from quotewise.llm.common import read_table, shared_folder, stored
 
 END_ID = 2
 
@@ -105,3 +108,36 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """The documents with large sources thinned out and small ones repeated, in random order."""
     return mixing.mix_sources(read_table(spark, root, "documents"))
+
+
+def byte_pair_tokens(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
+    """Encode all documents with byte-level BPE, decode the ids again and return checksums of both."""
+    vocabulary = byte_pairs.read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = byte_pairs.encode(read_table(spark, root, "documents").select("doc_id", "text"), vocabulary)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Code of every embedding with its squared error, that of its label, and a checksum of the codebooks."""
+    vectors = vector_codes.usable_vectors(read_table(spark, root, "embeddings"), parts=16)
+    books = vector_codes.fit(vectors)
+    if books is None:
+        return vectors.select(
+            "vec_id", *[F.lit(None).cast(t).alias(c) for c, t in (("code", "string"), ("error", "long"))],
+            F.lit(None).cast("long").alias("label_error"), F.lit(None).cast("string").alias("codebooks_sha256"),
+        )
+    coded = stored(vector_codes.encode(vectors, books), "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        code.alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, books.entries.ravel())).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
