@@ -89,7 +89,7 @@ def _merger(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     return tokens
 
 
-def encode(documents: DataFrame, ranks: dict[bytes, int], remembered: int = 1 << 19) -> DataFrame:
+def encode(documents: DataFrame, ranks: dict[bytes, int], remembered: int = 1 << 17) -> DataFrame:
     """Add ``ids``, the tokens of each ``text``.
 
     Texts are cut into words by ``WORDS``, and in each word the pair with the lowest rank is merged until none is

@@ -20,15 +20,16 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotewise.llm.common import byte_list, parts
+from quotewise.llm.common import parts
 
 BLOCK_IDS = 1 << 16
-_CACHED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_000_000
 _SCHEMA = (
     "shard int, block int, first long, n_ids int, planes array<binary>,"
     " documents array<struct<doc_id: long, at: long, n_tokens: long>>"
@@ -40,37 +41,69 @@ class WordEncoder:
     """Encodes texts word by word and remembers words.
 
     For vocabularies that drop white space and never join what it separates; there the ids of a text are
-    those of its words in a row.
+    those of its words in a row. If they also split full stops and commas from letters, words are remembered
+    without them.
     """
 
+    MARK = "^"
+    STOP_AFTER_LETTER = r"([A-Za-zÀ-ÖØ-öø-ɏ])([.,])(\s|$)"
+
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, text: bytes) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        found = text.split()
-        new = list(set(found).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > _CACHED_WORDS:
-                self.known = {}
-                new = list(set(found))
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, found))
-
+        marks = self._ids(self.MARK)
+        self.mark = marks[0] if len(marks) == 1 else None
+        self.splits_stops = all(
+            self._ids(f"{a}{b} c").tolist() == self._ids(f"{a} {b} c").tolist() for a in "azAZéø" for b in ".,"
+        )
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}  # the number of each word
+        self.ends = np.zeros(1, np.int64)  # where the ids of word n end in ``ids``; those of the next start there
+        self.ids = np.zeros(0, np.uint32)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(the ids of all texts in a row, where those of each text end); a null text is empty."""
+        texts = pc.fill_null(texts, "")
+        if self.splits_stops:
+            texts = pc.replace_substring_regex(texts, self.STOP_AFTER_LETTER, r"\1 \2\3")
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.cast(pa.large_binary()).to_pylist()
+        new = [word for word in words if word not in self.known]
+        if len(self.known) + len(new) > _REMEMBERED_WORDS:
+            self._forget()
+            new = words
+        self._learn(new)
+        numbers = np.array([self.known[word] for word in words], np.int64)[coded.indices.to_numpy()]
+        starts = self.ends[numbers]
+        sizes = self.ends[numbers + 1] - starts
+        after = np.cumsum(sizes)
+        places = np.repeat(starts - after + sizes, sizes) + np.arange(after[-1] if len(after) else 0)
+        return self.ids[places], np.concatenate(([0], after))[np.cumsum(pc.list_value_length(split).to_numpy())]
 
     def _learn(self, new: list[bytes]) -> None:
-        """Encode words in one text, which costs far less than one by one, and share out its ids."""
-        words = [w.decode() for w in new]
-        made = self.tokenizer.encode("\n".join(words), add_special_tokens=False)
-        ids = np.array(made.ids, "<u4")
-        starts = np.array([a for a, _ in made.offsets], np.int64)
-        ends = np.cumsum([len(w) + 1 for w in words])
-        cuts = np.searchsorted(starts, ends).tolist()
-        self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(new, [0, *cuts], cuts))
+        """Encode words in one text, which costs far less than one by one, with a mark between them."""
+        mark = self.MARK.encode()
+        alone = new if self.mark is None else [word for word in new if mark in word]
+        joined = [] if self.mark is None else [word for word in new if mark not in word]
+        found = [self._ids(word.decode()) for word in alone]
+        sizes = [len(ids) for ids in found]
+        if joined:
+            ids = self._ids(f"\n{self.MARK}\n".encode().join(joined).decode())
+            marks = np.flatnonzero(ids == self.mark)
+            sizes.extend(np.diff(marks, prepend=-1, append=len(ids)) - 1)
+            found.append(np.delete(ids, marks))
+        if new:
+            self.known.update(zip([*alone, *joined], range(len(self.known), len(self.known) + len(new))))
+            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
+            self.ids = np.concatenate((self.ids, *found))
 
 
 @cache
@@ -99,7 +132,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int, b
     """
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder = _encoder(tokenizer)
         shard = TaskContext.get().partitionId()
         held, inside, at, block = bytearray(), [], 0, 0
 
@@ -115,17 +148,17 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int, b
             return pa.RecordBatch.from_arrays(columns, ["shard", "block", "first", "n_ids", "planes", "documents"])
 
         for part in parts(batches, "text"):
-            for doc_id, text in zip(part.column("doc_id").to_pylist(), byte_list(part.column("text"))):
-                ids = encoder.encode(text or b"") + end
-                document = {"doc_id": doc_id, "at": at, "n_tokens": len(ids) // 4}
-                at += len(ids) // 4
-                held += ids
+            ids, ends = encoder.encode(part.column("text"))
+            held += np.insert(ids, ends, end_id).astype("<u4").tobytes()
+            for doc_id, size in zip(part.column("doc_id").to_pylist(), (np.diff(ends, prepend=0) + 1).tolist()):
+                document = {"doc_id": doc_id, "at": at, "n_tokens": size}
+                at += size
                 inside.append(document)
-                while len(held) >= 4 * block_ids:
+                while at >= (block + 1) * block_ids:
                     yield row(bytes(held[: 4 * block_ids]))
                     del held[: 4 * block_ids]
                     block += 1
-                    inside = [document] if held else []
+                    inside = [document] if at > block * block_ids else []
         if held:
             yield row(bytes(held))
 
