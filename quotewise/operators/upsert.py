@@ -1,24 +1,16 @@
 """Keyed upsert into a partitioned Parquet table, restartable and idempotent.
 
-Plain Parquet has no MERGE, and overwriting the partitions a job reads from is
-refused. An upsert therefore:
-
-1. lists the partitions the batch touches (months, or months of a few buckets:
-   bounded by the calendar);
-2. reads only those partitions of the table (partition pruning);
-3. keeps the latest row per key over table rows and batch rows
-   (``latest_per_key``, combined map-side);
-4. checkpoints the result to the session's checkpoint folder, which cuts the
-   lineage back to the table and survives executor loss;
-5. overwrites exactly those partitions (``partitionOverwriteMode=dynamic``),
-   each written by one task as a file sorted by the cluster columns;
-6. records the merged batch ids in a ledger inside the table folder
-   (``_merged``; names starting with ``_`` are invisible to readers).
-
-The rule in step 3 is associative, commutative and idempotent, so a run that
-stops between steps 5 and 6 is repaired by running again: the batch is merged
-a second time with no effect. The table is consistent between commits; a
-commit itself is not atomic across partitions, and one writer is assumed.
+An upsert
+
+1. lists the partitions the batch touches (months, or months of a few buckets: bounded by the calendar);
+2. reads only those partitions of the table;
+3. keeps the latest row per key over table rows and batch rows (``latest_per_key``, combined map-side);
+4. writes them to a new commit (``quotewise.operators.versions``), each partition by as many tasks as its size
+   asks for, as files sorted by the cluster columns;
+5. publishes them together with the ledger, which has the verdict on every batch.
+
+Readers see all of a commit or nothing of it. The rule in step 3 is associative, commutative and idempotent, so
+a run that stopped is simply started again, and merging a batch twice changes nothing.
 """
 
 from __future__ import annotations
@@ -26,20 +18,26 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
+from quotewise.operators import versions
 from quotewise.operators.latest import latest_per_key
 
-LEDGER_DIR = "_merged"
+LEDGER = "ledger"
 LEDGER_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType(), True), T.StructField("committed_at", T.TimestampType(), True)]
+    [
+        T.StructField("batch_id", T.LongType(), True),
+        T.StructField("verdict", T.StringType(), True),
+        T.StructField("decided_at", T.TimestampType(), True),
+    ]
 )
+MERGED, REJECTED, WITHDRAWN = "merged", "rejected", "withdrawn"
 
 
 @dataclass(frozen=True)
@@ -65,91 +63,76 @@ class KeyedTable:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    @property
-    def ledger_path(self) -> str:
-        return os.path.join(self.path, LEDGER_DIR)
 
+def read_table(spark: SparkSession, table: KeyedTable, version: versions.Version | None = None) -> DataFrame:
+    """The stored rows, now or as of a version; an empty frame when the table has not been written yet."""
+    return versions.read(spark, table.path, table.schema, version)
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
+def ledger(spark: SparkSession, table: KeyedTable, version: versions.Version | None = None) -> DataFrame:
+    """(batch_id, verdict, decided_at): the last verdict on every batch the table has seen."""
+    return versions.read_note(spark, table.path, LEDGER, LEDGER_SCHEMA, version)
 
-def table_exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
-    try:
-        spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return False
-    return True
 
+def without_verdict(spark: SparkSession, table: KeyedTable, batches: DataFrame, *verdicts: str) -> DataFrame:
+    """The rows of ``batches`` whose batch has none of ``verdicts`` in the ledger."""
+    known = ledger(spark, table).where(F.col("verdict").isin(*verdicts)).select(F.col("batch_id").alias(table.batch_id))
+    return batches.join(known, table.batch_id, "left_anti")
 
-def read_table(spark: SparkSession, table: KeyedTable) -> DataFrame:
-    """The stored rows, or an empty frame when the table has not been written yet."""
-    if not table_exists(spark, table.path, table.schema):
-        return spark.createDataFrame([], table.schema)
-    return spark.read.schema(table.schema).parquet(table.path)
 
+def _with_verdicts(
+    spark: SparkSession, table: KeyedTable, version: versions.Version, batches: DataFrame, verdict: str
+) -> versions.Version:
+    """``version`` with a new ledger, in which ``batches`` have ``verdict``."""
+    new = batches.select(F.col(table.batch_id).cast("long").alias("batch_id")).distinct()
+    rest = ledger(spark, table, version).join(new, "batch_id", "left_anti")
+    whole = rest.unionByName(new.select("batch_id", F.lit(verdict).alias("verdict"), F.current_timestamp().alias("decided_at")))
+    commit = versions.write(whole.coalesce(1), table.path)[""]
+    return replace(version, notes=version.notes | {LEDGER: commit})
 
-def merged_batches(spark: SparkSession, table: KeyedTable) -> DataFrame:
-    """Ledger of batch ids already merged into the table."""
-    if not table_exists(spark, table.ledger_path, LEDGER_SCHEMA):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(table.ledger_path)
 
+def record_batches(spark: SparkSession, table: KeyedTable, batches: DataFrame, verdict: str) -> None:
+    """Enter a verdict on the batches in the ledger; the table's rows stay as they are."""
+    version = versions.current(spark, table.path)
+    versions.publish(spark, table.path, _with_verdicts(spark, table, version, batches, verdict))
 
-def not_merged(spark: SparkSession, table: KeyedTable, batches: DataFrame) -> DataFrame:
-    """The rows of ``batches`` whose batch id isn't in the ledger."""
-    merged = merged_batches(spark, table).select(F.col("batch_id").alias(table.batch_id))
-    return batches.join(merged, table.batch_id, "left_anti")
 
+def write_partitions(df: DataFrame, table: KeyedTable) -> dict[str, str]:
+    """Write ``df`` (stored columns without the partition column) as a commit of whole partitions.
 
-def write_partitions(df: DataFrame, table: KeyedTable, dynamic: bool = True) -> None:
-    """Write ``df`` (stored columns) as whole partitions of ``table``."""
-    (
-        df.repartition(F.col(table.partition_column))
-        .sortWithinPartitions(table.partition_column, *table.cluster_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-        .partitionBy(table.partition_column)
-        .parquet(table.path)
+    Spark deals out a large partition to several tasks and gives small ones to one.
+    """
+    rows = df.withColumn(table.partition_column, table.partition_of)
+    dealt = rows.hint("rebalance", F.col(table.partition_column))
+    return versions.write(
+        dealt.sortWithinPartitions(table.partition_column, *table.cluster_by), table.path, table.partition_column
     )
 
 
+def touched_partitions(table: KeyedTable, rows: DataFrame) -> list[str]:
+    """Partitions that ``rows`` fall into: months, or months of a few buckets."""
+    return [r[0] for r in rows.select(table.partition_of.alias("part")).distinct().collect()]
+
+
 def upsert(
     spark: SparkSession, table: KeyedTable, batch: DataFrame, batches: DataFrame | None = None, record: bool = True
 ) -> None:
     """Merge ``batch`` (the stored columns except the partition column) into ``table``.
 
-    Then the ids of ``batches`` (default: those found in ``batch``) enter the ledger, unless ``record`` is off.
+    The ids of ``batches`` (default: those found in ``batch``) enter the ledger with it, unless ``record`` is off.
     """
     stored = [c for c in table.columns if c != table.partition_column]
     rows = batch.select(*stored)
-
-    def merged(df: DataFrame) -> DataFrame:
-        latest = latest_per_key(df, table.keys, table.order)
-        return latest.withColumn(table.partition_column, table.partition_of)
-
-    if not table_exists(spark, table.path, table.schema):
-        # First commit: nothing to merge with, so no partition list is needed
-        # and the table is written in one plain overwrite.
-        write_partitions(merged(rows), table, dynamic=False)
-    else:
-        # Bounded by the calendar: months, or months of a few buckets.
-        touched = [r[0] for r in rows.select(table.partition_of.alias("part")).distinct().collect()]
-        if touched:
-            current = read_table(spark, table).filter(F.col(table.partition_column).isin(touched))
-            both = current.select(*stored).unionByName(rows)
-            write_partitions(merged(both).checkpoint(eager=True), table)
+    version = versions.current(spark, table.path)
+    if version.parts:
+        touched = touched_partitions(table, rows)
+        now = read_table(spark, table, version).where(F.col(table.partition_column).isin(touched))
+        rows = now.select(*stored).unionByName(rows)
+    parts = write_partitions(latest_per_key(rows, table.keys, table.order), table)
+    version = replace(version, parts=version.parts | parts)
     if record:
-        record_batches(table, batch if batches is None else batches)
-
-
-def record_batches(table: KeyedTable, batches: DataFrame) -> None:
-    """Add the batch ids in ``batches`` to the ledger."""
-    ledger = batches.select(F.col(table.batch_id).cast("long").alias("batch_id")).distinct()
-    ledger.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
-        table.ledger_path
-    )
+        version = _with_verdicts(spark, table, version, batch if batches is None else batches, MERGED)
+    versions.publish(spark, table.path, version)
 
 
 def merge_pending(
@@ -161,26 +144,31 @@ def merge_pending(
     per_commit: int | None = None,
     max_commits: int | None = None,
 ) -> tuple[int, int]:
-    """Merge those of the ``pending`` batches that aren't in the ledger; returns (commits, batches merged).
+    """Merge those of the ``pending`` batches that are new or were rejected; returns (commits, batches merged).
 
     ``pending`` has one row per batch; ``rows`` are the rows of all of them. Each commit takes the next
-    ``per_commit`` batches by ``order``, or all at once. The ledger and the list of batches are joined on the
-    executors, so their length doesn't matter to Spark's driver.
+    ``per_commit`` batches by ``order``, or all at once. For several commits the rows are first laid out by
+    commit, so they are read once however many follow.
     """
-    commits = merged = 0
-    while max_commits is None or commits < max_commits:
-        chosen = not_merged(spark, table, pending)
-        if per_commit:
-            chosen = chosen.orderBy(*order).limit(per_commit)
-        chosen = chosen.select(table.batch_id).checkpoint(eager=True)
-        size = chosen.count()
-        if not size:
-            break
-        upsert(spark, table, rows.join(chosen, table.batch_id, "left_semi"), chosen)
-        commits, merged = commits + 1, merged + size
-        if not per_commit or size < per_commit:
-            break
-    return commits, merged
+    chosen = without_verdict(spark, table, pending, MERGED, WITHDRAWN)
+    # One row per batch, so a window over all of them stays small.
+    number = F.floor((F.row_number().over(Window.orderBy(*order)) - 1) / per_commit) if per_commit else F.lit(0)
+    chosen = chosen.select(table.batch_id, number.cast("int").alias("commit_no"))
+    if max_commits is not None:
+        chosen = chosen.where(F.col("commit_no") < max_commits)
+    chosen = chosen.checkpoint(eager=True)
+    sizes = {r.commit_no: r["count"] for r in chosen.groupBy("commit_no").count().collect()}
+    if len(sizes) > 1:
+        laid_out = os.path.join(ensure_checkpoint_dir(spark), f"pending-{uuid.uuid4().hex}")
+        rows.join(chosen, table.batch_id).write.partitionBy("commit_no").parquet(laid_out)
+        rows = spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("commit_no", T.IntegerType())])).parquet(laid_out)
+    for commit in sorted(sizes):
+        batches = chosen.where(F.col("commit_no") == commit)
+        if len(sizes) > 1:
+            upsert(spark, table, rows.where(F.col("commit_no") == commit), batches)
+        else:
+            upsert(spark, table, rows.join(batches, table.batch_id, "left_semi"), batches)
+    return len(sizes), sum(sizes.values())
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

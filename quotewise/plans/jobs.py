@@ -3,12 +3,15 @@
 A *warehouse root* is a folder (on shared storage) holding one folder per
 table::
 
-    <root>/raw_stock_prices/price_part=YYYY-MM.BB/...  keyed upsert, ledger in _merged/
-    <root>/raw_exchange_rates/rate_month=YYYY-MM/...  keyed upsert, ledger in _merged/
-    <root>/stg_stock_prices/ ... /volatility_signals/  replaced in full on each run
-    <root>/fact_daily_prices/trade_month=YYYY-MM/      replaced in full, month partitions
-    <root>/logs/...                                    load audit, guard, quarantines
-    <root>/checks/<table set>/                         check reports
+    <root>/raw_stock_prices/      keyed upsert by month and ticker bucket, with a ledger of loads
+    <root>/raw_exchange_rates/    keyed upsert by month, with a ledger of payloads
+    <root>/stg_stock_prices/ ... /volatility_signals/  replaced on each run
+    <root>/fact_daily_prices/     replaced on each run, month partitions
+    <root>/logs/...               load audit, guard, quarantines
+    <root>/checks/<table set>/    check reports
+
+All tables but logs and reports have versions (``quotewise.operators.versions``): read them with the functions
+here, which see the old rows until a write is complete.
 
 Raw tables carry the id of the batch that wrote each row (``load_id`` or
 ``payload_id``) so later merges can break ties on it; readers of the raw
@@ -29,6 +32,7 @@ from pyspark.sql import types as T
 
 from quotewise import schemas
 from quotewise.operators import upsert as U
+from quotewise.operators import versions
 from quotewise.plans import fx_ingest, models, price_ingest, quality
 from quotewise.plans.chain import PRICE_KEY, PRICE_ORDER, RATE_KEY, RATE_ORDER, staged_rejections
 from quotewise.plans.models import year_month
@@ -146,17 +150,18 @@ def price_ingest_job(
 
     Steps: per-request audit and per-load guard are written under ``logs/``
     (one pass over the feed serves both);
-    a load whose guard fails is never written and raises ``LoadGuardError``
-    (the other loads proceed either way: ``on_failed_load="raise"`` raises once
-    they are merged, ``"skip"`` only records the error in the result). Loads already in the
-    table's ledger are skipped, so re-running merges nothing twice. Pending
+    a load whose guard fails is never written. The run that sees it first enters it
+    as rejected in the table's ledger and raises ``LoadGuardError`` once the other loads
+    are merged (``on_failed_load="skip"`` only puts the error into the result). Later runs don't
+    complain about it again, but merge it if its bars arrive after all. Merged loads
+    are skipped, so re-running merges nothing twice. Pending
     loads are committed in time order, ``loads_per_commit`` at a time (all at
     once by default); ``max_commits`` stops early, as a stopped run would.
     The 13 raw price checks are written to ``checks/raw_stock_prices``.
 
     ``scope="all"`` audits and considers every landed load. ``scope="pending"``
     is the everyday mode for a landing area that keeps its history: the
-    loads requested in ``fetch_log`` but missing from the ledger are listed
+    loads requested in ``fetch_log`` but not yet merged are listed
     first, and only their bars are read, by a join that prunes files when the
     landing area is laid out by load. Bars of a
     load with no request row at all are only seen with ``scope="all"``.
@@ -168,7 +173,8 @@ def price_ingest_job(
     U.ensure_checkpoint_dir(spark)
     table = raw_prices_table(root)
     if scope == "pending":
-        new = U.not_merged(spark, table, landed.fetch_log.select("load_id").distinct()).checkpoint(eager=True)
+        requested = landed.fetch_log.select("load_id").distinct()
+        new = U.without_verdict(spark, table, requested, U.MERGED, U.WITHDRAWN).checkpoint(eager=True)
         landed = Landed(
             landed.bar_feed.join(new, "load_id", "left_semi"),
             landed.fetch_log.join(new, "load_id", "left_semi"),
@@ -180,16 +186,17 @@ def price_ingest_job(
         pairs.count()  # fill the cache once before the steps below read it concurrently
         audit = price_ingest.ingest_audit(landed.fetch_log, landed.bar_feed, pairs)
         guard = price_ingest.price_load_guard(landed.fetch_log, landed.bar_feed, pairs)
-        failing = guard.filter(~F.col("passes"))
+        failing = U.without_verdict(
+            spark, table, guard.filter(~F.col("passes")).select("load_id"), U.MERGED, U.REJECTED, U.WITHDRAWN
+        )
         # Logs are partitioned by load. With scope "all" they cover every
         # landed load and are replaced whole; with scope "pending" only this
         # run's load partitions are replaced.
         dynamic = scope == "pending"
-        _, _, rejected, examples, loads = run_parallel(
+        _, _, failing, loads = run_parallel(
             lambda: _replace_load_partitions(audit, os.path.join(root, "logs", "ingest_audit"), dynamic),
             lambda: _replace_load_partitions(guard, os.path.join(root, "logs", "price_load_guard"), dynamic),
-            lambda: failing.count(),
-            lambda: [r.load_id for r in failing.select("load_id").orderBy("load_id").limit(NAMED_LOADS).collect()],
+            lambda: failing.checkpoint(eager=True),
             lambda: price_ingest.loads_with_rows(landed.fetch_log, pairs).checkpoint(eager=True),
         )
     finally:
@@ -198,6 +205,10 @@ def price_ingest_job(
     commits, merged = U.merge_pending(
         spark, table, batch, loads, ["load_start", "load_id"], loads_per_commit, max_commits
     )
+    examples = [r.load_id for r in failing.orderBy("load_id").limit(NAMED_LOADS).collect()]
+    rejected = failing.count() if examples else 0
+    if rejected:
+        U.record_batches(spark, table, failing, U.REJECTED)
     run_checks(spark, {"raw_stock_prices": raw_prices_view(spark, root)}, quality.RAW_PRICE_CHECKS,
                os.path.join(root, "checks", "raw_stock_prices"))
     error = LoadGuardError(rejected, examples) if rejected else None
@@ -233,7 +244,7 @@ def fx_ingest_job(
         )
         _replace(rejected, os.path.join(root, "logs", "rejected_payloads"))
         listed = classified.select("payload_id", "requested_at", "verdict", "entries")
-        new = U.not_merged(spark, table, listed).checkpoint(eager=True)
+        new = U.without_verdict(spark, table, listed, U.MERGED, U.REJECTED).checkpoint(eager=True)
         bad = new.filter(F.col("verdict") != "ok")
         n_new, n_bad, n_filled = new.agg(
             F.count("*"), F.count_if(F.col("verdict") != "ok"), F.count_if(F.col("entries") > 0)
@@ -248,7 +259,7 @@ def fx_ingest_job(
             max_commits,
         )
         if n_bad:  # rejected payloads count as seen, so a rerun with nothing new has nothing to complain about
-            U.record_batches(table, bad)
+            U.record_batches(spark, table, bad, U.REJECTED)
     finally:
         classified.unpersist()
     if n_new and not n_filled:
@@ -288,40 +299,36 @@ def table_path(root: str, name: str) -> str:
 
 def read_model(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """A model table as stored (the fact without its month partition column)."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    df = reader.parquet(table_path(root, name))
-    if name == "fact_daily_prices":
-        return df.select(*schemas.FACT_COLUMNS)
-    return df
+    df = versions.read(spark, table_path(root, name), schema)
+    return df.select(*schemas.FACT_COLUMNS) if name == "fact_daily_prices" else df
 
 
 def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Replace a model table in full and return it as stored (read with the schema it was written with)."""
-    _replace(df, table_path(root, name))
-    return read_model(df.sparkSession, root, name, df.schema)
+    """Replace a model table in full and return it as stored."""
+    return versions.replace_all(df, table_path(root, name))
 
 
-def write_fact(fact: DataFrame, path: str) -> None:
-    """Store the fact partitioned by trade month, rows ordered by sector then ticker.
+def fact_partitions(fact: DataFrame) -> DataFrame:
+    """The fact with its month, dealt out for writing: rows of a month ordered by sector then ticker.
 
-    Range partitioning on (month, sector, ticker) lets several tasks write one
-    month, each a file sorted by sector and ticker, so a month of a large
-    market is never funnelled through one task. The whole table is replaced.
+    Spark gives a large month to several tasks, each of which writes a sorted file, and doesn't need to
+    sample the rows for that.
     """
-    (
+    return (
         fact.withColumn("trade_month", year_month("trade_date"))
-        .repartitionByRange("trade_month", "sector", "ticker")
+        .hint("rebalance", F.col("trade_month"))
         .sortWithinPartitions("trade_month", "sector", "ticker", "trade_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("trade_month")
-        .parquet(path)
     )
 
 
+def write_fact(fact: DataFrame, path: str) -> DataFrame:
+    """Replace the stored fact, partitioned by trade month, and return it as stored."""
+    return versions.replace_all(fact_partitions(fact), path, "trade_month")
+
+
 def read_fact(spark: SparkSession, path: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Read a stored fact, pruning month partitions outside ``[start, end]`` (dates, inclusive)."""
-    df = spark.read.parquet(path)
+    df = versions.read(spark, path)
     if start is not None:
         df = df.filter((F.col("trade_month") >= start[:7]) & (F.col("trade_date") >= F.lit(start).cast("date")))
     if end is not None:
@@ -331,8 +338,7 @@ def read_fact(spark: SparkSession, path: str, start: str | None = None, end: str
 
 def partitioned_fact_write(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
     """Write the fact by trade month and report the rows of each written partition."""
-    write_fact(fact, path)
-    return spark.read.parquet(path).groupBy("trade_month").agg(F.count(F.lit(1)).alias("row_count"))
+    return write_fact(fact, path).groupBy("trade_month").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def build_models(spark: SparkSession, landed: Landed, root: str) -> dict[str, DataFrame]:
@@ -355,9 +361,8 @@ def build_models(spark: SparkSession, landed: Landed, root: str) -> dict[str, Da
     fact = models.fact_daily_prices(
         out["stg_stock_prices"], out["dim_companies"], models.fx_daily_rate(out["stg_exchange_rates"])
     )
-    write_fact(fact, table_path(root, "fact_daily_prices"))
-    stored_schema = T.StructType(list(fact.schema.fields) + [T.StructField("trade_month", T.StringType())])
-    out["fact_daily_prices"] = read_model(spark, root, "fact_daily_prices", stored_schema)
+    stored = write_fact(fact, table_path(root, "fact_daily_prices"))
+    out["fact_daily_prices"] = stored.select(*schemas.FACT_COLUMNS)
     return out
 
 
@@ -411,10 +416,10 @@ def refreshed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The tables that ``daily_refresh`` keeps under ``root``, as they are now; those not yet written are left out."""
     tables = {"raw_stock_prices": raw_prices_view(spark, root), "raw_exchange_rates": raw_rates_view(spark, root)}
     for name in MODEL_TABLES:
-        if U.path_exists(spark, table_path(root, name)):
+        if versions.history(spark, table_path(root, name)):
             tables[name] = read_model(spark, root, name)
     report = os.path.join(root, "checks", "quality_report")
-    if U.path_exists(spark, report):
+    if versions.exists(spark, report):
         tables["quality_report"] = spark.read.schema(schemas.CHECK_REPORT).parquet(report)
     return tables
 

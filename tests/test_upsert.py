@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-from pathlib import Path
 
 import pytest
 
 from quotewise import schemas
 from quotewise.operators import upsert as U
+from quotewise.operators import versions
 from quotewise.plans import jobs
 from quotewise.sources.landed import Landed
 
@@ -28,7 +28,7 @@ def price_rows(spark, rows):
 
 
 def ledger(spark, table):
-    return sorted(r.batch_id for r in U.merged_batches(spark, table).collect())
+    return sorted(r.batch_id for r in U.ledger(spark, table).where("verdict = 'merged'").collect())
 
 
 def stored(spark, table):
@@ -96,8 +96,10 @@ def test_price_job_raises_on_empty_load(spark, scratch):
     landed = Landed(feed, fetch, empty, companies)
     with pytest.raises(jobs.LoadGuardError):
         jobs.price_ingest_job(spark, landed, scratch, on_failed_load="raise")
-    assert not U.table_exists(spark, scratch + "/raw_stock_prices", jobs.raw_prices_table(scratch).schema)
-    result = jobs.price_ingest_job(spark, landed, scratch, on_failed_load="skip")
+    assert jobs.raw_prices_view(spark, scratch).count() == 0
+    again = jobs.price_ingest_job(spark, landed, scratch, on_failed_load="raise")
+    assert again.rejected == 0 and again.error is None
+    result = jobs.price_ingest_job(spark, landed, scratch + "/other", on_failed_load="skip")
     assert result.rejected == 1 and result.error.examples == [5]
 
 
@@ -121,7 +123,7 @@ def test_refreshing_one_ticker_leaves_other_buckets_alone(spark, scratch):
         return spark.createDataFrame(rows, [f.name for f in table.schema.fields if f.name in names])
 
     def files():
-        return {p.parent.name: (p.name, p.stat().st_mtime_ns) for p in Path(table.path).glob("price_part=*/part-*")}
+        return versions.current(spark, table.path).parts
 
     U.upsert(spark, table, bars("ABCDEFGHIJ", 1.0, 1))
     before = files()
