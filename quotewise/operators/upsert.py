@@ -37,7 +37,7 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("decided_at", T.TimestampType(), True),
     ]
 )
-MERGED, REJECTED, WITHDRAWN = "merged", "rejected", "withdrawn"
+MERGED, REJECTED, WITHDRAWN, READMITTED = "merged", "rejected", "withdrawn", "readmitted"
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ def without_verdict(spark: SparkSession, table: KeyedTable, batches: DataFrame,
     return batches.join(known, table.batch_id, "left_anti")
 
 
-def _with_verdicts(
+def with_verdicts(
     spark: SparkSession, table: KeyedTable, version: versions.Version, batches: DataFrame, verdict: str
 ) -> versions.Version:
     """``version`` with a new ledger, in which ``batches`` have ``verdict``."""
@@ -94,7 +94,7 @@ def _with_verdicts(
 def record_batches(spark: SparkSession, table: KeyedTable, batches: DataFrame, verdict: str) -> None:
     """Enter a verdict on the batches in the ledger; the table's rows stay as they are."""
     version = versions.current(spark, table.path)
-    versions.publish(spark, table.path, _with_verdicts(spark, table, version, batches, verdict))
+    versions.publish(spark, table.path, with_verdicts(spark, table, version, batches, verdict))
 
 
 def write_partitions(df: DataFrame, table: KeyedTable) -> dict[str, str]:
@@ -131,7 +131,7 @@ def upsert(
     parts = write_partitions(latest_per_key(rows, table.keys, table.order), table)
     version = replace(version, parts=version.parts | parts)
     if record:
-        version = _with_verdicts(spark, table, version, batch if batches is None else batches, MERGED)
+        version = with_verdicts(spark, table, version, batch if batches is None else batches, MERGED)
     versions.publish(spark, table.path, version)
 
 

@@ -14,7 +14,7 @@ import json
 import os
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -27,12 +27,16 @@ class Version:
     """What a table is made of.
 
     ``parts`` maps the folder of each partition (or "", for a table without partitions) to its commit, and
-    ``notes`` the names of small tables kept beside the data, such as a ledger, to theirs.
+    ``notes`` the names of small tables kept beside the data, such as a ledger, to theirs. ``source`` is the
+    version of the table that this one was derived from, if its writer keeps track of that. ``schema`` is that of
+    the rows as JSON, empty if readers have to know it.
     """
 
     number: int = 0
     parts: dict[str, str] = field(default_factory=dict)
     notes: dict[str, str] = field(default_factory=dict)
+    source: int = 0
+    schema: str = ""
 
 
 def _files(spark: SparkSession, path: str):
@@ -69,7 +73,7 @@ def current(spark: SparkSession, path: str, number: int | None = None) -> Versio
         known = json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
-    return Version(number, known["parts"], known["notes"])
+    return Version(number, **known)
 
 
 def publish(spark: SparkSession, path: str, version: Version) -> Version:
@@ -78,7 +82,7 @@ def publish(spark: SparkSession, path: str, version: Version) -> Version:
     final, files = _files(spark, os.path.join(path, VERSIONS, f"{number:010d}.json"))
     draft, _ = _files(spark, os.path.join(path, VERSIONS, f".draft-{uuid.uuid4().hex}"))
     out = files.create(draft)
-    out.write(bytearray(json.dumps({"parts": version.parts, "notes": version.notes}).encode()))
+    out.write(bytearray(json.dumps({k: v for k, v in asdict(version).items() if k != "number"}).encode()))
     out.close()
     if files.exists(final) or not files.rename(draft, final):
         raise RuntimeError(f"another writer has published version {number} of {path}")
@@ -110,24 +114,25 @@ def write(df: DataFrame, path: str, partition_column: str | None = None) -> dict
     return {name: commit for name in _children(df.sparkSession, folder) if name.startswith(f"{partition_column}=")}
 
 
-def replace_all(df: DataFrame, path: str, partition_column: str | None = None) -> DataFrame:
+def replace_all(df: DataFrame, path: str, partition_column: str | None = None, source: int = 0) -> DataFrame:
     """Replace the table by ``df`` and return it as stored."""
     spark = df.sparkSession
     parts = write(df, path, partition_column)
-    return read(spark, path, df.schema, publish(spark, path, replace(current(spark, path), parts=parts)))
+    version = replace(current(spark, path), parts=parts, source=source, schema=df.schema.json())
+    return read(spark, path, df.schema, publish(spark, path, version))
 
 
 def read(spark: SparkSession, path: str, schema: T.StructType | None = None, version: Version | None = None) -> DataFrame:
     """The table as of ``version`` (default: the newest); an empty frame of ``schema`` if it has no rows yet."""
     version = version or current(spark, path)
+    if schema is None:
+        if not version.schema:
+            raise FileNotFoundError(f"nothing is stored in {path}")
+        schema = T.StructType.fromJson(json.loads(version.schema))
     folders = [os.path.join(path, f"commit={commit}", part).rstrip("/") for part, commit in version.parts.items()]
     if not folders:
-        if schema is None:
-            raise FileNotFoundError(f"nothing is stored in {path}")
         return spark.createDataFrame([], schema)
-    reader = spark.read.option("basePath", path)
-    rows = (reader.schema(schema) if schema else reader).parquet(*folders).drop("commit")
-    return rows.select(*schema.names) if schema else rows
+    return spark.read.option("basePath", path).schema(schema).parquet(*folders).select(*schema.names)
 
 
 def read_note(spark: SparkSession, path: str, name: str, schema: T.StructType, version: Version | None = None) -> DataFrame:

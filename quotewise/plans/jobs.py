@@ -297,10 +297,18 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
-def read_model(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """A model table as stored (the fact without its month partition column)."""
-    df = versions.read(spark, table_path(root, name), schema)
-    return df.select(*schemas.FACT_COLUMNS) if name == "fact_daily_prices" else df
+MONTH = "trade_month"
+# Tables with a row for each stock-day, and the order of rows within a month.
+STOCK_DAY_TABLES = {
+    "stg_stock_prices": ("ticker", "trade_date"),
+    "fact_daily_prices": ("sector", "ticker", "trade_date"),
+    "volatility_signals": ("ticker", "trade_date"),
+}
+
+
+def read_model(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A model table as stored, without the month it is partitioned by."""
+    return versions.read(spark, table_path(root, name)).drop(MONTH)
 
 
 def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
@@ -308,22 +316,24 @@ def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
     return versions.replace_all(df, table_path(root, name))
 
 
-def fact_partitions(fact: DataFrame) -> DataFrame:
-    """The fact with its month, dealt out for writing: rows of a month ordered by sector then ticker.
+def by_month(rows: DataFrame, name: str) -> DataFrame:
+    """Rows of a stock-day table with their month, dealt out and ordered for writing.
 
     Spark gives a large month to several tasks, each of which writes a sorted file, and doesn't need to
     sample the rows for that.
     """
-    return (
-        fact.withColumn("trade_month", year_month("trade_date"))
-        .hint("rebalance", F.col("trade_month"))
-        .sortWithinPartitions("trade_month", "sector", "ticker", "trade_date")
-    )
+    dealt = rows.withColumn(MONTH, year_month("trade_date")).hint("rebalance", F.col(MONTH))
+    return dealt.sortWithinPartitions(MONTH, *STOCK_DAY_TABLES[name])
+
+
+def replace_stock_days(rows: DataFrame, root: str, name: str, source: int) -> DataFrame:
+    """Replace a stock-day table that was made from version ``source`` of the raw prices; returns it as stored."""
+    return versions.replace_all(by_month(rows, name), table_path(root, name), MONTH, source).drop(MONTH)
 
 
 def write_fact(fact: DataFrame, path: str) -> DataFrame:
     """Replace the stored fact, partitioned by trade month, and return it as stored."""
-    return versions.replace_all(fact_partitions(fact), path, "trade_month")
+    return versions.replace_all(by_month(fact, "fact_daily_prices"), path, MONTH)
 
 
 def read_fact(spark: SparkSession, path: str, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -348,12 +358,14 @@ def build_models(spark: SparkSession, landed: Landed, root: str) -> dict[str, Da
     short lineage from storage and a stopped run simply starts again. The
     three staging tables are independent and are written concurrently.
     """
-    raw_p = raw_prices_view(spark, root)
+    raw = raw_prices_table(root)
+    version = versions.current(spark, raw.path)
+    raw_p = U.read_table(spark, raw, version).select(*schemas.RAW_PRICE_COLUMNS)
     raw_r = raw_rates_view(spark, root)
     names = ("stg_components", "stg_stock_prices", "stg_exchange_rates")
     built = run_parallel(
         lambda: replace_table(models.stg_components(landed.listed_companies), root, names[0]),
-        lambda: replace_table(models.stg_stock_prices(raw_p), root, names[1]),
+        lambda: replace_stock_days(models.stg_stock_prices(raw_p), root, names[1], version.number),
         lambda: replace_table(models.stg_exchange_rates(raw_r), root, names[2]),
     )
     out = dict(zip(names, built))
@@ -361,18 +373,18 @@ def build_models(spark: SparkSession, landed: Landed, root: str) -> dict[str, Da
     fact = models.fact_daily_prices(
         out["stg_stock_prices"], out["dim_companies"], models.fx_daily_rate(out["stg_exchange_rates"])
     )
-    stored = write_fact(fact, table_path(root, "fact_daily_prices"))
-    out["fact_daily_prices"] = stored.select(*schemas.FACT_COLUMNS)
+    out["fact_daily_prices"] = replace_stock_days(fact, root, "fact_daily_prices", version.number)
     return out
 
 
 def build_analytics(spark: SparkSession, root: str, fact: DataFrame) -> dict[str, DataFrame]:
     """Replace the three analysis tables, computed concurrently from the stored fact."""
     names = ("sector_performance_monthly", "fx_impact_analysis", "volatility_signals")
+    source = versions.current(spark, table_path(root, "fact_daily_prices")).source
     built = run_parallel(
         lambda: replace_table(models.sector_performance_monthly(fact), root, names[0]),
         lambda: replace_table(models.fx_impact_analysis(fact), root, names[1]),
-        lambda: replace_table(models.volatility_signals(fact), root, names[2]),
+        lambda: replace_stock_days(models.volatility_signals(fact), root, names[2], source),
     )
     return dict(zip(names, built))
 

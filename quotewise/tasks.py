@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from quotewise.operators import upsert as U
 from quotewise.plans import (
     backfill,
     companies,
+    dashboard,
     dividends,
     fx_ingest,
     jobs,
@@ -410,6 +412,19 @@ def fact_slice(spark: SparkSession, landing_root: str) -> DataFrame:
     return reports.fact_slice(chain(spark, landing_root).fact_daily_prices)
 
 
+def dashboard_data(
+    spark: SparkSession,
+    landing_root: str,
+    start: str = "2025-01-01",
+    end: str = "2025-06-30",
+    sectors: Sequence[str] = ("Financials", "Energy"),
+) -> DataFrame:
+    """Store the fact as a refresh does, and serve all charts for a selection from it."""
+    path = jobs.table_path(workspace(spark, landing_root, "dashboard_data"), "fact_daily_prices")
+    jobs.write_fact(chain(spark, landing_root).fact_daily_prices, path)
+    return dashboard.chart_values(dashboard.selected(spark, path, start, end, sectors))
+
+
 def top_sectors(spark: SparkSession, landing_root: str) -> DataFrame:
     return reports.top_sectors(chain(spark, landing_root).sector_performance_monthly)
 
