@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quotewise.llm.common import byte_list, parts
 
@@ -81,7 +82,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 6000) -> n
     """Train on ``labels`` (doc_id, quality 0 or 1) and the texts of ``documents``.
 
     At most ``max_documents`` labelled documents are used, the same ones each time; one task trains on them.
-    Null labels are left out. Without any label all weights are zero, and every score is one half.
+    Null labels are left out; repeated ids count once for each pair of label and document. Without any label all weights are zero, and every score is one half.
     """
     chosen = (
         labels.where("doc_id is not null and quality in (0, 1)")
@@ -117,13 +118,16 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 6000) -> n
     return np.frombuffer(found[0]["weights"], np.float32) if found else np.zeros((1 << BITS) + 1, np.float32)
 
 
-def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
-    """(doc_id, score: how likely the text is of quality 1) of every document.
+def score(
+    documents: DataFrame, weights: np.ndarray, columns: Sequence[str] = ("doc_id",), name: str = "score"
+) -> DataFrame:
+    """``columns`` of every document with ``name``: how likely the text is of quality 1.
 
     Null and empty texts get the score of a text without words. Rows are scored one by one, so repeated
-    ids and null ids come back as they are. Only ``doc_id`` and ``text`` are read.
+    ids and null ids come back as they are. Only ``columns`` and ``text`` are read.
     """
     sent = documents.sparkSession.sparkContext.broadcast(weights)
+    read = documents.select(*dict.fromkeys([*columns, "text"]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, w = WordHashes(), sent.value
@@ -132,7 +136,7 @@ def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
             for text in byte_list(part.column("text")):
                 places = features(text, hashes)
                 dots.append(w[places].sum(dtype=np.float64) / np.sqrt(len(places)))
-            scores = _sigmoid(np.array(dots) + w[-1])
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+            scores = pa.array(_sigmoid(np.array(dots) + w[-1]))
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), scores], [*columns, name])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+    return read.mapInArrow(run, StructType([*(read.schema[c] for c in columns), StructField(name, DoubleType())]))

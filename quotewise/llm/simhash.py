@@ -156,10 +156,19 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -
 
 
 def first_of_each_group(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """The documents with the smallest id of each near-duplicate group, all columns unchanged.
+    """One document of each near-duplicate group, the one with the smallest id, all columns unchanged.
 
-    Of rows that share that id one is kept. Rows without an id can't be named by a group and stay.
+    Rows are told apart by numbers of their own: different texts that share an id both stay, and rows without
+    an id take part like others, but give way to those with one.
     """
-    kept = near_duplicates(documents, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    named = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(documents.where("doc_id is null"))
+    rows = stored(documents.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), shingle, max_bits)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    kept = (
+        groups.select(F.col("doc_id").alias("__row"), "component_id")
+        .join(rows.select("__row", "doc_id"), "__row")
+        .groupBy("component_id")
+        .agg(F.min_by("__row", order).alias("__row"))
+        .select("__row")
+    )
+    return rows.join(kept, "__row", "left_semi").select(documents.columns)
