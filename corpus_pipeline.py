@@ -13,15 +13,17 @@ from quotewise.llm.jobs import END_ID
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are more likely bad than good, by a classifier trained on the labelled ones."""
+    """Drop documents that are more likely bad than good, by a classifier trained on the labelled ones.
+
+    Each row is judged by its own text, whatever its id; null and empty texts are judged as texts without words.
+    """
     weights = quality.fit(docs, read_table(spark, sf_dir, "labels"))
-    rejected = quality.score(docs, weights).where("score < 0.5").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return quality.score(docs, weights, docs.columns, "__score").where("__score >= 0.5").drop("__score")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return simhash.first_of_each_group(docs).select(docs.columns)
+    """Keep one document of each group of near-duplicates. Different texts that share an id both stay."""
+    return simhash.first_of_each_group(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,12 +32,15 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources: repeat documents of small ones, thin out large ones."""
+    """Even out the sources: repeat documents of small ones, thin out large ones. Null is a source like others."""
     return mixing.mix_sources(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token table and return its documents with their ids, as read back from it."""
+    """Write the token table and return its documents with their ids, as read back from it.
+
+    Every row is written: null texts as an end id alone, rows without a doc_id first, copies one after the other.
+    """
     path = shared_folder(spark, "tokens")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_planes.write_tokens(docs, path, tokenizer, END_ID)
