@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
