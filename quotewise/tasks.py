@@ -27,6 +27,7 @@ from quotewise.plans import (
     dashboard,
     dividends,
     fx_ingest,
+    investing,
     jobs,
     models,
     price_ingest,
@@ -49,6 +50,7 @@ from quotewise.streaming import upserts as streams
 
 LOOKBACK_AS_OF = "2026-07-01"
 LOOKBACK_DAYS = 730
+FORECAST_SINCE = "2026-01-01"
 
 
 def workspace(spark: SparkSession, landing_root: str, task: str) -> str:
@@ -381,6 +383,54 @@ def signal_event_study(spark: SparkSession, landing_root: str) -> DataFrame:
     )
 
 
+# --- investing ------------------------------------------------------------------------
+
+
+def _one_basis_bars(spark: SparkSession, landing_root: str, c: Chain) -> DataFrame:
+    """Staged bars of the readjusted prices, so that returns between loads are free of false jumps."""
+    return models.stg_stock_prices(_readjusted(spark, landing_root, c))
+
+
+def foreign_investor_returns(spark: SparkSession, landing_root: str) -> DataFrame:
+    """What a dollar investor earned in each sector per month: the stocks' own return and the ringgit's move."""
+    c = chain(spark, landing_root)
+    listed = companies.repair_company_list(c.landed.listed_companies)
+    return investing.foreign_investor_returns(_one_basis_bars(spark, landing_root, c), listed, c.fx_daily_rate)
+
+
+def currency_rotation_backtest(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Whether last month's currency move tells which sectors to hold; stores what holding them had earned."""
+    root = workspace(spark, landing_root, "currency_rotation_backtest")
+    backtest = investing.currency_rotation_backtest(foreign_investor_returns(spark, landing_root))
+    backtest = jobs.replace_table(backtest, root, "rotation_backtest")
+    jobs.replace_table(investing.rotation_result(backtest), root, "rotation_result")
+    return backtest
+
+
+def top30_index(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Daily level of an index of the 30 most traded stocks; stores its members of each half-year."""
+    root = workspace(spark, landing_root, "top30_index")
+    c = chain(spark, landing_root)
+    staged = jobs.replace_table(_one_basis_bars(spark, landing_root, c), root, "readjusted_bars")
+    members = jobs.replace_table(investing.index_members(staged), root, "index_members")
+    return investing.index_levels(staged, members, c.fx_daily_rate)
+
+
+def volatility_forecast(spark: SparkSession, landing_root: str, since: str = FORECAST_SINCE) -> DataFrame:
+    """The chance that each stock's next bar is highly volatile, from a date on, learned from the bars before it.
+
+    Stores the model, with which new bars can be scored, and how good its forecasts were.
+    """
+    root = workspace(spark, landing_root, "volatility_forecast")
+    bars = _one_basis_bars(spark, landing_root, chain(spark, landing_root))
+    features = jobs.replace_table(investing.volatility_features(bars), root, "volatility_features")
+    model = jobs.replace_table(investing.fit_volatility(features, since), root, "volatility_model")
+    forecast = investing.forecast_volatility(features, model, since)
+    forecast = jobs.replace_table(forecast, root, "volatility_forecast")
+    jobs.replace_table(investing.forecast_quality(forecast), root, "forecast_quality")
+    return forecast
+
+
 # --- reports --------------------------------------------------------------------------
 
 
