@@ -17,11 +17,12 @@ from quotewise.llm.common import byte_list, parts, words
 
 @dataclass(frozen=True)
 class Template:
-    """A licence wording. ``phrase`` must stand in the text word by word for the label to be given."""
+    """A licence wording. ``phrase`` must stand in the text word by word for the label to be given, and ``also`` too."""
 
     label: str
     phrase: str
     text: str = ""
+    also: str = ""
 
 
 # Short phrases whose places are all reported.
@@ -30,7 +31,7 @@ PHRASES = (
     Template("gpl", "general public license"),
     Template("reserved", "all rights reserved"),
 )
-# Usual notices of common licences.
+# Usual notices of common licences, whole or their telling first sentence.
 NOTICES = (
     Template("apache-2.0", "apache license version 2", "licensed under the apache license version 2 0"),
     Template("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
@@ -41,6 +42,7 @@ NOTICES = (
         "mit",
         "permission is hereby granted free of charge",
         "permission is hereby granted free of charge to any person obtaining a copy of this software",
+        also="a copy of this software",
     ),
     Template(
         "bsd",
@@ -48,6 +50,107 @@ NOTICES = (
         "redistribution and use in source and binary forms with or without modification are permitted",
     ),
     Template("mpl-2.0", "mozilla public license", "subject to the terms of the mozilla public license v 2 0"),
+    Template(
+        "bsd-3-clause",
+        "may be used to endorse or promote products derived from this software",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+    ),
+    Template(
+        "isc",
+        "provided that the above copyright notice and this permission notice appear in all copies",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    Template(
+        "0bsd",
+        "with or without fee is hereby granted the software is provided as is",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        'granted. THE SOFTWARE IS PROVIDED "AS IS"',
+    ),
+    Template(
+        "zlib",
+        "in no event will the authors be held liable for any damages arising from the use of this software",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software.",
+    ),
+    Template(
+        "bsl-1.0",
+        "to any person or organization obtaining a copy of the software and accompanying documentation",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license",
+    ),
+    Template(
+        "gpl-2.0",
+        "gnu general public license as published by the free software foundation either version 2 of the license",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",
+    ),
+    Template(
+        "gpl-3.0",
+        "gnu general public license as published by the free software foundation either version 3 of the license",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ),
+    Template(
+        "lgpl-2.1",
+        "gnu lesser general public license as published by the free software foundation either version 2 1 of the license",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at "
+        "your option) any later version.",
+    ),
+    Template(
+        "lgpl-3.0",
+        "gnu lesser general public license as published by the free software foundation either version 3 of the license",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version.",
+    ),
+    Template(
+        "agpl-3.0",
+        "gnu affero general public license as published by the free software foundation either version 3 of the license",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version.",
+    ),
+    Template(
+        "epl-1.0",
+        "eclipse public license v1 0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0",
+    ),
+    Template(
+        "epl-2.0",
+        "eclipse public license 2 0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ),
+    Template(
+        "unlicense",
+        "free and unencumbered software released into the public domain",
+        "This is free and unencumbered software released into the public domain.",
+    ),
+    Template(
+        "cc0-1.0",
+        "dedicated all copyright and related and neighboring rights to this software to the public domain",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights "
+        "to this software to the public domain worldwide.",
+    ),
+    Template(
+        "cc-by",
+        "creative commons attribution 4 0 international",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    ),
+    Template(
+        "cc-by-sa",
+        "creative commons attribution sharealike 4 0 international",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
+    Template(
+        "cc-by-nc",
+        "creative commons attribution noncommercial 4 0 international",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    ),
 )
 
 
@@ -55,12 +158,12 @@ class PositionalIndex:
     """Postings of each template's rarest words, with their positions in the template."""
 
     def __init__(self, templates: tuple[Template, ...], weight: dict[bytes, float], rare: int = 3):
-        self.rows: list[tuple[Template, list[bytes], list[bytes]]] = []
+        self.rows: list[tuple[Template, list[bytes], list[bytes], list[bytes]]] = []
         self.postings: dict[bytes, list[tuple[int, int]]] = {}
         self.weight = weight
         for number, template in enumerate(templates):
             text = words((template.text or template.phrase).encode())
-            self.rows.append((template, text, words(template.phrase.encode())))
+            self.rows.append((template, text, words(template.phrase.encode()), words(template.also.encode())))
             for word in sorted(set(text), key=lambda w: (-weight[w], w))[:rare]:
                 for at, other in enumerate(text):
                     if other == word:
@@ -76,13 +179,13 @@ class PositionalIndex:
                 votes[number, at - place] += 1
         found = set()
         for (number, start), count in votes.items():
-            template, wording, phrase = self.rows[number]
+            template, wording, phrase, also = self.rows[number]
             if count < min(2, len(set(wording))):
                 continue
             inside = range(max(start, 0), min(start + len(wording), len(text)))
             total = sum(self.weight[w] for w in wording)
             share = sum(self.weight[text[i]] for i in inside if text[i] == wording[i - start]) / total
-            if share < min_share:
+            if share < min_share or not any(text[at : at + len(also)] == also for at in inside):
                 continue
             for at in inside:
                 if text[at : at + len(phrase)] == phrase:

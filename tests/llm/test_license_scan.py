@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from quotewise.llm.license_scan import license_scan
+from quotewise.llm.license_scan import NOTICES, license_scan
 from tests.llm.test_decontaminate import words
 from tests.llm.texts import documents, odd_texts, sentence
 
@@ -41,3 +41,37 @@ def test_notices_need_most_words_in_line_and_their_phrase(spark):
     found = {r["doc_id"]: [n["label"] for n in r["notices"]] for r in license_scan(documents(spark, texts)).collect()}
     assert found == {0: ["mit"], 1: ["mit"], 2: [], 3: ["apache-2.0"], 4: []}
     assert license_scan(documents(spark, texts).limit(0)).collect() == []
+
+
+def test_every_notice_is_told_from_the_others(spark):
+    """Each wording gets its own label alone, and none once a word of its telling phrase is another."""
+    rng = random.Random(3)
+    texts, labels = [], []
+    for notice in NOTICES:
+        text, phrase = words(notice.text), notice.phrase.split()
+        at = next(i for i in range(len(text)) if text[i : i + len(phrase)] == phrase) + len(phrase) - 1
+        missed = [*text[:at], "otherwise", *text[at + 1 :]]
+        for body, label in ((notice.text, [notice.label]), (" ".join(missed), [])):
+            texts.append(f"{sentence(rng, 30)}. {body} {sentence(rng, 30)}")
+            labels.append(label)
+    found = license_scan(documents(spark, texts)).collect()
+    got = {r["doc_id"]: sorted({n["label"] for n in r["notices"]}) for r in found}
+    assert {i: (texts[i], got[i], label) for i, label in enumerate(labels) if got[i] != label} == {}
+
+
+def test_usual_headers(spark):
+    """Headers as they stand in source files, with comment signs and line breaks."""
+    headers = {
+        "gpl-3.0": """/* This program is free software: you can redistribute it and/or modify
+         * it under the terms of the GNU General Public License as published by
+         * the Free Software Foundation, either version 3 of the License, or
+         * (at your option) any later version. */""",
+        "isc": """# Copyright (c) 2020, A. Writer
+        # Permission to use, copy, modify, and distribute this software for any
+        # purpose with or without fee is hereby granted, provided that the above
+        # copyright notice and this permission notice appear in all copies.""",
+        "epl-2.0": """// This program and the accompanying materials are made available under the
+        // terms of the Eclipse Public License 2.0 which is available at""",
+    }
+    found = {r["doc_id"]: r["notices"] for r in license_scan(documents(spark, list(headers.values()))).collect()}
+    assert [{n["label"] for n in found[i]} for i in range(len(headers))] == [{label} for label in headers]
