@@ -419,14 +419,37 @@ def fx_lead_lag(fact: DataFrame, daily_rate: DataFrame, max_lag: int = 5) -> Dat
     )
 
 
-def approx_sector_stock_count(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct stocks per month and sector (HyperLogLog++, relative error ``rsd``)."""
+def stock_sketches(fact: DataFrame, precision: int = 14) -> DataFrame:
+    """Per month and sector, a HyperLogLog sketch of the stocks that have a return.
+
+    A stored sketch takes at most ``2 ** precision`` bytes. Counts are within about
+    ``1 / 2 ** (precision / 2)`` of the exact ones, however many sketches are merged.
+    """
     rows = fact.filter(F.col("daily_return_pct").isNotNull() & F.col("trade_date").isNotNull())
     return rows.groupBy(year_month("trade_date").alias("year_month"), "sector").agg(
-        F.approx_count_distinct("ticker", rsd).cast("long").alias("approx_stock_count")
+        F.hll_sketch_agg("ticker", precision).alias("stocks")
     )
 
 
+def monthly_stock_count(sketches: DataFrame) -> DataFrame:
+    """Approximate distinct stocks of each month and sector."""
+    return sketches.select("year_month", "sector", F.hll_sketch_estimate("stocks").alias("approx_stock_count"))
+
+
+def stock_count_between(sketches: DataFrame, first: str, last: str) -> DataFrame:
+    """Approximate distinct stocks of each sector over the months from ``first`` to ``last`` (``YYYY-MM``).
+
+    A stock counts once, in however many months it traded, which monthly counts could not tell.
+    """
+    months = sketches.filter(F.col("year_month").between(first, last))
+    return months.groupBy("sector").agg(F.hll_sketch_estimate(F.hll_union_agg("stocks")).alias("approx_stock_count"))
+
+
+def approx_sector_stock_count(fact: DataFrame) -> DataFrame:
+    """Approximate distinct stocks per month and sector."""
+    return monthly_stock_count(stock_sketches(fact))
+
+
 def approx_feed_key_count(bar_feed: DataFrame, buckets: int = 64, rsd: float = 0.02) -> DataFrame:
     """Exact landed rows and an approximate count of distinct (ticker, trade_date) keys.
 

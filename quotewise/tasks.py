@@ -536,7 +536,10 @@ def fx_lead_lag(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def approx_sector_stock_count(spark: SparkSession, landing_root: str) -> DataFrame:
-    return reports.approx_sector_stock_count(chain(spark, landing_root).fact_daily_prices)
+    """Store a sketch of the stocks of each month and sector, and count from those; any months can be merged later."""
+    root = workspace(spark, landing_root, "approx_sector_stock_count")
+    sketches = reports.stock_sketches(chain(spark, landing_root).fact_daily_prices)
+    return reports.monthly_stock_count(jobs.replace_table(sketches, root, "stock_sketches"))
 
 
 def approx_feed_key_count(spark: SparkSession, landing_root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from quotewise.plans import reports
+from quotewise.plans import jobs, reports
 from quotewise.plans.chain import Chain
 from quotewise.sources.landed import load_landed
 
@@ -24,6 +24,20 @@ def test_sector_stock_counts_within_bound(spark, data_dir):
         assert abs(approx[key] - n) <= max(0.05 * n, 1), key
 
 
+def test_counts_of_any_months_come_from_stored_sketches(spark, data_dir, scratch):
+    fact = Chain(load_landed(spark, f"{data_dir}/odd")).fact_daily_prices
+    sketches = jobs.replace_table(reports.stock_sketches(fact), scratch, "stock_sketches")
+    rows = fact.filter("daily_return_pct is not null").select("ticker", "sector", "trade_date").collect()
+    for first, last in (("2023-01", "2026-06"), ("2024-03", "2024-05"), ("2025-01", "2025-01"), ("2030-01", "2030-02")):
+        exact: dict[str | None, set[str]] = {}
+        for r in rows:
+            if first <= f"{r.trade_date:%Y-%m}" <= last:
+                exact.setdefault(r.sector, set()).add(r.ticker)
+        counted = {r.sector: r.approx_stock_count for r in reports.stock_count_between(sketches, first, last).collect()}
+        assert set(counted) == set(exact)
+        assert all(abs(counted[s] - len(stocks)) <= max(0.03 * len(stocks), 1) for s, stocks in exact.items())
+
+
 def test_feed_key_count_within_bound(spark, data_dir):
     feed = load_landed(spark, f"{data_dir}/sf0.01").bar_feed
     exact_keys = feed.select("ticker", "trade_date").distinct().count()
