@@ -458,8 +458,22 @@ def sector_composition(spark: SparkSession, landing_root: str) -> DataFrame:
     return reports.sector_composition(chain(spark, landing_root).fact_daily_prices)
 
 
-def fact_slice(spark: SparkSession, landing_root: str) -> DataFrame:
-    return reports.fact_slice(chain(spark, landing_root).fact_daily_prices)
+def _stored_fact(spark: SparkSession, landing_root: str, task: str) -> str:
+    """Store the fact by month, as a refresh does; returns where."""
+    path = jobs.table_path(workspace(spark, landing_root, task), "fact_daily_prices")
+    jobs.write_fact(chain(spark, landing_root).fact_daily_prices, path)
+    return path
+
+
+def fact_slice(
+    spark: SparkSession,
+    landing_root: str,
+    start: str = "2025-01-01",
+    end: str = "2025-06-30",
+    sectors: Sequence[str] = ("Financials", "Energy"),
+) -> DataFrame:
+    """The stored fact's rows for a selection of dates and sectors, from the months that it needs."""
+    return dashboard.selected(spark, _stored_fact(spark, landing_root, "fact_slice"), start, end, sectors)
 
 
 def dashboard_data(
@@ -470,8 +484,7 @@ def dashboard_data(
     sectors: Sequence[str] = ("Financials", "Energy"),
 ) -> DataFrame:
     """Store the fact as a refresh does, and serve all charts for a selection from it."""
-    path = jobs.table_path(workspace(spark, landing_root, "dashboard_data"), "fact_daily_prices")
-    jobs.write_fact(chain(spark, landing_root).fact_daily_prices, path)
+    path = _stored_fact(spark, landing_root, "dashboard_data")
     return dashboard.chart_values(dashboard.selected(spark, path, start, end, sectors))
 
 

@@ -13,6 +13,8 @@ from quotewise.plans import jobs, reports
 from quotewise.plans.chain import Chain
 from quotewise.sources.landed import load_landed
 
+from .conftest import bag
+
 
 def plan(df) -> str:
     """The physical plan as ``explain()`` prints it."""
@@ -88,3 +90,16 @@ def test_checks_read_only_the_tables_they_name(spark, data_dir):
 
     assert "listed_companies" in plan(tasks.check_unique(spark, f"{data_dir}/sf0.001"))
     assert not re.search("bar_feed|fx_payloads", plan(tasks.check_unique(spark, f"{data_dir}/sf0.001")))
+
+
+def test_a_slice_reads_only_its_months(spark, data_dir):
+    from quotewise import tasks
+
+    root = f"{data_dir}/odd"
+    got = tasks.fact_slice(spark, root)
+    assert "PartitionFilters: [isnotnull(trade_month" in plan(got)
+    month = F.regexp_extract(F.input_file_name(), "trade_month=([0-9-]+)", 1).alias("month")
+    assert {r.month for r in got.select(month).distinct().collect()} == {f"2025-0{m}" for m in range(1, 7)}
+    whole = tasks.fact_daily_prices(spark, root)
+    assert got.columns == whole.columns
+    assert bag(got.collect()) == bag(reports.fact_slice(whole).collect())
