@@ -181,3 +181,24 @@ def test_refreshing_again_changes_nothing(spark, scratch, data_dir):
     again = jobs.refresh_with_changes(spark, landed, scratch).collect()
     assert [(r.table_name, r.rows_after) for r in again] == [(r.table_name, r.rows_after) for r in first]
     assert all(r.added == r.removed == 0 and r.rows_before == r.rows_after for r in again)
+
+
+def test_load_logs_have_few_folders_and_replace_only_the_loads_of_a_run(spark, scratch):
+    ts = dt.datetime(2025, 3, 1)
+
+    def landed(loads, error=None):
+        feed = spark.createDataFrame([("A", D1, 1.0, 1.0, 1.0, 2.0, 1.0, i, ts) for i in loads], schemas.BAR_FEED)
+        fetch = spark.createDataFrame([(i, i, "A", D0, D2, ts, error) for i in loads], schemas.FETCH_LOG)
+        return Landed(feed, fetch, spark.createDataFrame([], schemas.FX_PAYLOADS), None)
+
+    def audit():
+        return sorted((r.load_id, r.status) for r in jobs.read_load_log(spark, scratch, "ingest_audit").collect())
+
+    jobs.price_ingest_job(spark, landed(range(60)), scratch)
+    for name in ("ingest_audit", "price_load_guard"):
+        assert len(versions.current(spark, f"{scratch}/logs/{name}").parts) == 1
+    assert audit() == [(i, "OK") for i in range(60)]
+    jobs.price_ingest_job(spark, landed([60, 1000], "timeout"), scratch, on_failed_load="skip", scope="pending")
+    assert audit() == [(i, "OK") for i in range(60)] + [(60, "ERROR"), (1000, "ERROR")]
+    jobs.price_ingest_job(spark, landed([60]), scratch, scope="pending")
+    assert audit() == [(i, "OK") for i in range(61)] + [(1000, "ERROR")]
