@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from quotewise import tasks
 from quotewise.plans import jobs, reports
 from quotewise.plans.chain import Chain
 from quotewise.sources.landed import load_landed
@@ -103,3 +104,9 @@ def test_a_slice_reads_only_its_months(spark, data_dir):
     whole = tasks.fact_daily_prices(spark, root)
     assert got.columns == whole.columns
     assert bag(got.collect()) == bag(reports.fact_slice(whole).collect())
+
+
+def test_unmatched_ticker_causes_merge_the_feed_once(spark, data_dir):
+    causes = tasks.unmatched_ticker_causes(spark, f"{data_dir}/sf0.001")
+    assert "close_price" not in plan(causes)  # all that reads bars is done
+    assert {r.issue for r in causes.collect()} <= {"no_company", "no_bars"}
