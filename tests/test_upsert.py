@@ -202,3 +202,19 @@ def test_load_logs_have_few_folders_and_replace_only_the_loads_of_a_run(spark, s
     assert audit() == [(i, "OK") for i in range(60)] + [(60, "ERROR"), (1000, "ERROR")]
     jobs.price_ingest_job(spark, landed([60]), scratch, scope="pending")
     assert audit() == [(i, "OK") for i in range(61)] + [(1000, "ERROR")]
+
+
+def test_commits_grow_with_the_table(spark, scratch):
+    def rows(loads):
+        return price_rows(spark, [("A", D1, float(i), i, 1) for i in loads])
+
+    def merge(loads, **how):
+        given = rows(loads)
+        return U.merge_pending(spark, table, given, given.select("load_id", "ingested_at"), ["ingested_at", "load_id"], 2, **how)
+
+    table = jobs.raw_prices_table(scratch)
+    assert merge(range(40), growing=True, max_commits=3) == (3, 10)  # 2, 3 and 5 loads
+    assert ledger(spark, table) == list(range(10))
+    commits, merged = merge(range(40), growing=True)
+    assert merged == 30 and commits == 4
+    assert stored(spark, table) == [("A", D1, 39.0)] and ledger(spark, table) == list(range(40))
