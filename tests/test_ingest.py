@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from quotewise import schemas
-from quotewise.plans import fx_ingest, price_ingest
+from quotewise.functions.numeric import round_half_away
+from quotewise.plans import fx_ingest, jobs, price_ingest
+from quotewise.sources.landed import load_landed
+
+from .conftest import bag
 
 TS1 = dt.datetime(2025, 1, 6, 10, 0, 0)
 TS2 = dt.datetime(2025, 1, 7, 10, 0, 0)
@@ -149,3 +155,31 @@ def test_company_list_csv_is_read_as_text(spark, scratch):
         ("000123.XB ", "Alpha & Omega (M) Bhd, formerly Beta", "Financials", "Banking", "Mid-Cap", "Y"),
         ("000124.XB", "Ñandú Berhad", " energy ", None, "Large Cap", None),
     ]
+
+
+def test_load_logs_are_written_in_few_files(spark, data_dir, scratch):
+    landed = load_landed(spark, f"{data_dir}/sf0.001")
+    jobs.price_ingest_job(spark, landed, scratch)
+    blocks = landed.fetch_log.select(F.floor(F.col("load_id") / jobs.LOADS_PER_BLOCK)).distinct().count()
+    for name in ("ingest_audit", "price_load_guard"):
+        assert len(jobs.read_load_log(spark, scratch, name).inputFiles()) == blocks
+
+
+def test_failed_requests_do_not_make_spark_shuffle_the_feed(spark, data_dir):
+    landed = load_landed(spark, f"{data_dir}/sf0.001")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)  # as if the log were large
+    try:
+        failed = price_ingest.stored_failures(landed.fetch_log)
+        kept = price_ingest.kept_bars(landed.bar_feed, landed.fetch_log, failed)
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().toString()
+        assert bag(kept.collect()) == bag(price_ingest.kept_bars(landed.bar_feed, landed.fetch_log).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_rounding_away_from_zero_equals_sparks_own(spark):
+    values = [0.49999999999999994, 0.5, 1.5, 2.5, 0.3, 0.0, 4503599627370495.5, 1e300, float("inf"), float("nan"), None]
+    df = spark.createDataFrame([(v,) for v in values] + [(-v,) for v in values if v is not None], "x double")
+    got = df.select(round_half_away(F.col("x"), 0).cast("string").alias("a"), F.round("x", 0).cast("string").alias("b"))
+    assert all(r.a == r.b for r in got.collect())
