@@ -58,10 +58,12 @@ def read_payload_stream(
 
 def price_batch_applier(spark: SparkSession, fetch_log: DataFrame, root: str):
     """``foreachBatch`` function merging landed bars into the raw price table under ``root``."""
+    U.ensure_checkpoint_dir(spark)
     table = jobs.raw_prices_table(root)
+    failed = price_ingest.stored_failures(fetch_log)
 
     def apply(bars: DataFrame, batch_id: int) -> None:
-        batch = price_ingest.ingest_prices(bars, fetch_log)
+        batch = price_ingest.ingest_prices(bars, fetch_log, failed)
         U.upsert(spark, table, batch.select(*schemas.RAW_PRICE_COLUMNS, "load_id"), record=False)
 
     return apply
