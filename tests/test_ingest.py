@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from quotewise import schemas
 from quotewise.functions.numeric import round_half_away
+from quotewise.operators import upsert as U
 from quotewise.plans import fx_ingest, jobs, price_ingest
-from quotewise.sources.landed import load_landed
+from quotewise.sources.landed import Landed, load_landed
 
 from .conftest import bag
 
@@ -178,6 +179,26 @@ def test_failed_requests_do_not_make_spark_shuffle_the_feed(spark, data_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_an_outage_does_not_make_spark_shuffle_the_feed(spark, data_dir, scratch, monkeypatch):
+    feed = [(t, D1, 1.0, 1.0, 1.0, 1.0, 1.0, load, TS1) for load in (1, 2) for t in ("A.XB", "B.XB", "C.XB")]
+    # Made up for the test: all requests of load 1 failed, and one of load 2.
+    errors = {(1, "A.XB"): "HTTP 503", (1, "B.XB"): "HTTP 503", (1, "C.XB"): "HTTP 503", (2, "A.XB"): "timeout"}
+    asked = [(i, b[7], b[0], D1, D3, TS1, errors.get((b[7], b[0]))) for i, b in enumerate(feed)]
+    sf = load_landed(spark, f"{data_dir}/sf0.001")
+    landed = Landed(bars(spark, feed), log(spark, asked), sf.fx_payloads, sf.listed_companies)
+    merged = []
+    monkeypatch.setattr(price_ingest, "FEW_FAILURES", 2)
+    monkeypatch.setattr(U, "merge_pending", lambda spark, table, rows, *rest: merged.append(rows) or (0, 0))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)  # as if the log were large
+    try:
+        jobs.price_ingest_job(spark, landed, scratch, on_failed_load="skip")
+        assert "SortMergeJoin" not in merged[0]._jdf.queryExecution().toString()
+        assert {(r.load_id, r.ticker) for r in merged[0].collect()} == {(2, "B.XB"), (2, "C.XB")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_rounding_away_from_zero_equals_sparks_own(spark):
     values = [0.49999999999999994, 0.5, 1.5, 2.5, 0.3, 0.0, 4503599627370495.5, 1e300, float("inf"), float("nan"), None]
     df = spark.createDataFrame([(v,) for v in values] + [(-v,) for v in values if v is not None], "x double")
