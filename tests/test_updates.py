@@ -149,3 +149,16 @@ def test_charts_read_only_the_selected_months(spark, scratch, landed):
     assert len({tuple(r)[:6] for r in rows}) == len(rows) and {r.chart for r in rows} == set(dashboard.CHARTS)
     means = {(r.trade_date, r.sector): r.value for r in rows if r.measure == "avg_close_price" and r.trade_date}
     assert means == {(r.trade_date, r.sector): r.avg_close_price for r in reports.sector_price_trend(same).collect()}
+
+
+def test_a_withdrawal_drops_failed_requests_without_shuffling_the_feed(spark, landed, late, scratch, monkeypatch):
+    jobs.price_ingest_job(spark, landed, scratch, on_failed_load="skip")
+    found, latest = [], updates.latest_per_key
+    monkeypatch.setattr(updates, "latest_per_key", lambda bars, *by: found.append(bars) or latest(bars, *by))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)  # as if the log were large
+    try:
+        updates.withdraw_loads(spark, landed, scratch, late)
+        assert "hashpartitioning(load_id" not in found[0]._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
