@@ -63,7 +63,7 @@ def price_batch_applier(spark: SparkSession, fetch_log: DataFrame, root: str):
     failed = price_ingest.stored_failures(fetch_log)
 
     def apply(bars: DataFrame, batch_id: int) -> None:
-        batch = price_ingest.ingest_prices(bars, fetch_log, failed)
+        batch = price_ingest.kept_bars(bars, fetch_log, failed)  # the merge drops copies
         U.upsert(spark, table, batch.select(*schemas.RAW_PRICE_COLUMNS, "load_id"), record=False)
 
     return apply

@@ -98,3 +98,10 @@ def test_tasks_read_folder_landing(spark, scratch, small, suffix):
     moves = models.extreme_moves(Chain(load_landed(spark, small)).stg_stock_prices)
     assert bag(tasks.stream_extreme_moves(spark, landing).collect()) == bag(moves.collect())
     assert tasks.ingest_prices(spark, landing).count() == tasks.ingest_prices(spark, small).count()
+
+
+def test_copies_in_a_batch_are_left_to_the_merge(spark, scratch, small, monkeypatch):
+    landed, merged = load_landed(spark, small), []
+    monkeypatch.setattr(S.U, "upsert", lambda spark, table, batch, record: merged.append(batch))
+    S.price_batch_applier(spark, landed.fetch_log, scratch)(landed.bar_feed, 0)
+    assert "HashAggregate" not in merged[0]._jdf.queryExecution().executedPlan().toString()
