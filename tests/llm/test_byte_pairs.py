@@ -58,3 +58,13 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, ranks, encoding):
 def test_no_documents(spark, ranks):
     table = spark.createDataFrame([], "doc_id long, text string")
     assert byte_pairs.encode(table, ranks).collect() == []
+
+
+def test_words_are_encoded_without_a_pass_over_all_texts_beforehand(spark, ranks):
+    table = spark.createDataFrame([(1, "one two two"), (2, "two three")], "doc_id long, text string")
+    spark.sparkContext.setJobGroup("encode", "encode")
+    try:
+        byte_pairs.encode(table, ranks)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("encode")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
