@@ -110,3 +110,11 @@ def test_unmatched_ticker_causes_merge_the_feed_once(spark, data_dir):
     causes = tasks.unmatched_ticker_causes(spark, f"{data_dir}/sf0.001")
     assert "close_price" not in plan(causes)  # all that reads bars is done
     assert {r.issue for r in causes.collect()} <= {"no_company", "no_bars"}
+
+
+def test_bars_are_not_combined_before_the_shuffle_that_finds_revisions(spark, data_dir):
+    """Tasks that read the feed would hold all its bars in memory."""
+    text = plan(tasks.revision_causes(spark, f"{data_dir}/sf0.001"))
+    assert "REPARTITION_BY_COL" in text
+    column = r"(load_id|ticker|trade_date)#\d+L?"
+    assert not re.search(rf"keys=\[{column}, {column}, {column}", text)
