incremental_price_merge: rewrite the table once for all commits of a run

Symptom: each commit of new loads read and rewrote most of the raw price table, and looked through the new rows twice.
Evidence: over ten times sf0.1 the merge read 30,285,483 rows and shuffled 1,530 MB for 2,042,910 stored bars; over sf0.1 it was 2,206,500 rows and 70 MB.
Fix: new rows are stored once; all commits but the last publish them beside the partitions, where readers see them, and the last one merges them all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2379 -> 1528 s, shuffle 15.53 -> 8.05 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 4.95 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 604 -> 572 MB; at 6 GB of input CPU 10616 -> 6660 s, shuffle 100.75 -> 56.04 GB, spill 30.15 -> 8.21 GB, read 40.61 -> 29.36 GB, longest task 34 -> 43 s, peak JVM execution memory of a task 1224 -> 1027 MB; with hot keys, at 1 GB of input CPU 2182 -> 1378 s, shuffle 15.53 -> 8.05 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 4.95 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 604 -> 572 MB.

@@ -9,6 +9,9 @@ An upsert
    asks for, as files sorted by the cluster columns;
 5. publishes them together with the ledger, which has the verdict on every batch.
 
+When many batches are merged in several commits, only the last one does all this. The others publish their rows
+beside the partitions, where readers and the next upsert take them up, so the table is rewritten once.
+
 Readers see all of a commit or nothing of it. The rule in step 3 is associative, commutative and idempotent, so
 a run that stopped is simply started again, and merging a batch twice changes nothing.
 """
@@ -18,7 +21,6 @@ from __future__ import annotations
 import os
 import re
 import tempfile
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -66,7 +68,21 @@ class KeyedTable:
 
 def read_table(spark: SparkSession, table: KeyedTable, version: versions.Version | None = None) -> DataFrame:
     """The stored rows, now or as of a version; an empty frame when the table has not been written yet."""
-    return versions.read(spark, table.path, table.schema, version)
+    version = version or versions.current(spark, table.path)
+    merged = versions.read(spark, table.path, table.schema, version)
+    if not version.waiting:
+        return merged
+    rows = merged.drop(table.partition_column).unionByName(waiting_rows(spark, table, version.waiting))
+    latest = latest_per_key(rows, table.keys, table.order)
+    return latest.withColumn(table.partition_column, table.partition_of).select(*table.columns)
+
+
+def waiting_rows(spark: SparkSession, table: KeyedTable, folders: Sequence[str]) -> DataFrame:
+    """Rows stored beside the partitions of ``table``, in ``folders`` under its path."""
+    schema = T.StructType([f for f in table.schema.fields if f.name != table.partition_column])
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[os.path.join(table.path, folder) for folder in folders])
 
 
 def ledger(spark: SparkSession, table: KeyedTable, version: versions.Version | None = None) -> DataFrame:
@@ -117,24 +133,40 @@ def touched_partitions(table: KeyedTable, rows: DataFrame) -> list[str]:
 def upsert(
     spark: SparkSession, table: KeyedTable, batch: DataFrame, batches: DataFrame | None = None, record: bool = True
 ) -> None:
-    """Merge ``batch`` (the stored columns except the partition column) into ``table``.
+    """Merge ``batch`` (the stored columns except the partition column) and all waiting rows into ``table``.
 
     The ids of ``batches`` (default: those found in ``batch``) enter the ledger with it, unless ``record`` is off.
     """
     stored = [c for c in table.columns if c != table.partition_column]
     rows = batch.select(*stored)
     version = versions.current(spark, table.path)
+    if version.waiting:
+        rows = rows.unionByName(waiting_rows(spark, table, version.waiting))
     if version.parts:
         touched = touched_partitions(table, rows)
         now = read_table(spark, table, version).where(F.col(table.partition_column).isin(touched))
         rows = now.select(*stored).unionByName(rows)
     parts = write_partitions(latest_per_key(rows, table.keys, table.order), table)
-    version = replace(version, parts=version.parts | parts)
+    version = replace(version, parts=version.parts | parts, waiting=[])
     if record:
         version = with_verdicts(spark, table, version, batch if batches is None else batches, MERGED)
     versions.publish(spark, table.path, version)
 
 
+def add_waiting(spark: SparkSession, table: KeyedTable, folders: Sequence[str], batches: DataFrame) -> None:
+    """Publish the rows in ``folders`` as part of the table, to be merged into its partitions by the next upsert."""
+    version = versions.current(spark, table.path)
+    version = replace(version, waiting=[*version.waiting, *folders])
+    versions.publish(spark, table.path, with_verdicts(spark, table, version, batches, MERGED))
+
+
+def merge_waiting(spark: SparkSession, table: KeyedTable) -> versions.Version:
+    """Merge the rows that a stopped run left waiting, if any; returns the newest version."""
+    if versions.current(spark, table.path).waiting:
+        upsert(spark, table, waiting_rows(spark, table, []), record=False)
+    return versions.current(spark, table.path)
+
+
 def merge_pending(
     spark: SparkSession,
     table: KeyedTable,
@@ -148,12 +180,14 @@ def merge_pending(
     """Merge those of the ``pending`` batches that are new or were rejected; returns (commits, batches merged).
 
     ``pending`` has one row per batch; ``rows`` are the rows of all of them. Each commit takes the next
-    ``per_commit`` batches by ``order``, or all at once. For several commits the rows are first laid out by
-    commit, so they are read once however many follow.
-
-    A commit rewrites the partitions it touches, often most of the table, so many small ones cost far more than
-    the rows they bring. With ``growing``, ``per_commit`` is the least that a commit takes; it takes half as many
-    batches as the table has by then, if that is more. So all commits together rewrite only a few times the table.
+    ``per_commit`` batches by ``order``, or all at once. The rows are first stored by commit, so ``rows`` is
+    computed once, however many commits follow and though each upsert looks for the touched partitions first. Only
+    the first and single commit of a table doesn't need that.
+
+    The last commit rewrites the partitions that the rows of all commits touch, often most of the table; the others
+    publish their rows as they are. Each of them also rewrites the ledger. With ``growing``, ``per_commit`` is the
+    least that a commit takes; it takes half as many batches as the table has by then, if that is more, so the
+    number of commits stays small.
     """
     chosen = without_verdict(spark, table, pending, MERGED, WITHDRAWN)
     # One row per batch, so a window over all of them stays small.
@@ -168,16 +202,22 @@ def merge_pending(
         chosen = chosen.where(F.col("commit_no") < max_commits)
     chosen = F.broadcast(chosen.checkpoint(eager=True))
     sizes = {r.commit_no: r["count"] for r in chosen.groupBy("commit_no").count().collect()}
-    if len(sizes) > 1:
-        laid_out = os.path.join(ensure_checkpoint_dir(spark), f"pending-{uuid.uuid4().hex}")
-        rows.join(chosen, table.batch_id).write.partitionBy("commit_no").parquet(laid_out)
-        rows = spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("commit_no", T.IntegerType())])).parquet(laid_out)
+    if not sizes:
+        merge_waiting(spark, table)
+        return 0, 0
+    if len(sizes) == 1 and not versions.current(spark, table.path).parts:
+        upsert(spark, table, rows.join(chosen, table.batch_id, "left_semi"), chosen)
+        return 1, sum(sizes.values())
+    columns = [c for c in table.columns if c != table.partition_column]
+    stored = versions.write(rows.join(chosen, table.batch_id).select(*columns, "commit_no"), table.path, "commit_no")
     for commit in sorted(sizes):
         batches = chosen.where(F.col("commit_no") == commit)
-        if len(sizes) > 1:
-            upsert(spark, table, rows.where(F.col("commit_no") == commit), batches)
+        name = f"commit_no={commit}"
+        folders = [f"commit={stored[name]}/{name}"] if name in stored else []  # batches may have no rows
+        if commit < max(sizes):
+            add_waiting(spark, table, folders, batches)
         else:
-            upsert(spark, table, rows.join(F.broadcast(batches), table.batch_id, "left_semi"), batches)
+            upsert(spark, table, waiting_rows(spark, table, folders), batches)
     return len(sizes), sum(sizes.values())
 
 

@@ -28,7 +28,8 @@ class Version:
     ``parts`` maps the folder of each partition (or "", for a table without partitions) to its commit, and
     ``notes`` the names of small tables kept beside the data, such as a ledger, to theirs. ``source`` is the
     version of the table that this one was derived from, if its writer keeps track of that. ``schema`` is that of
-    the rows as JSON, empty if readers have to know it.
+    the rows as JSON, empty if readers have to know it. ``waiting`` lists folders of rows that belong to the table but
+    are not merged into its partitions yet; only tables that are written by ``quotewise.operators.upsert`` have them.
     """
 
     number: int = 0
@@ -36,6 +37,7 @@ class Version:
     notes: dict[str, str] = field(default_factory=dict)
     source: int = 0
     schema: str = ""
+    waiting: list[str] = field(default_factory=list)
 
 
 def _files(spark: SparkSession, path: str):
@@ -98,6 +100,7 @@ def superseded(spark: SparkSession, path: str, keep: int = 1) -> list[str]:
     """Folders under ``path`` that none of the newest ``keep`` versions needs."""
     kept = [current(spark, path, number) for number in history(spark, path)[-keep:]]
     used = {commit for version in kept for commit in (*version.parts.values(), *version.notes.values())}
+    used |= {folder.split("/")[0].removeprefix("commit=") for version in kept for folder in version.waiting}
     commits = [name for name in _children(spark, path) if name.startswith("commit=")]
     return [os.path.join(path, name) for name in commits if name.removeprefix("commit=") not in used]
 

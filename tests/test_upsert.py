@@ -218,3 +218,40 @@ def test_commits_grow_with_the_table(spark, scratch):
     commits, merged = merge(range(40), growing=True)
     assert merged == 30 and commits == 4
     assert stored(spark, table) == [("A", D1, 39.0)] and ledger(spark, table) == list(range(40))
+
+
+def test_stopped_commits_are_read_and_then_merged_once(spark, scratch, monkeypatch):
+    given = price_rows(spark, [("A", D1, float(i), i, i) for i in range(1, 7)] + [("B", D0, 1.0, 1, 1)])
+    pending = given.select("load_id", "ingested_at").distinct()
+    table = jobs.raw_prices_table(scratch)
+    writes, write = [], U.write_partitions
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(U, "write_partitions", stop)  # the run ends before anything is merged into partitions
+        with pytest.raises(KeyboardInterrupt):
+            U.merge_pending(spark, table, given, pending, ["ingested_at", "load_id"], 2)
+    assert ledger(spark, table) == [1, 2, 3, 4]
+    assert stored(spark, table) == [("A", D1, 4.0), ("B", D0, 1.0)]
+
+    monkeypatch.setattr(U, "write_partitions", lambda *given: writes.append(1) or write(*given))
+    assert U.merge_pending(spark, table, given, pending, ["ingested_at", "load_id"], 1) == (2, 2)
+    assert len(writes) == 1 and not versions.current(spark, table.path).waiting
+    assert ledger(spark, table) == [1, 2, 3, 4, 5, 6]
+    assert stored(spark, table) == [("A", D1, 6.0), ("B", D0, 1.0)]
+    assert U.merge_pending(spark, table, given, pending, ["ingested_at", "load_id"], 1) == (0, 0) and len(writes) == 1
+
+
+def test_waiting_rows_are_merged_without_new_batches(spark, scratch, monkeypatch):
+    given = price_rows(spark, [("A", D1, 1.0, 1, 1), ("A", D1, 2.0, 2, 2)])
+    pending = given.select("load_id", "ingested_at")
+    table = jobs.raw_prices_table(scratch)
+    first = pending.where("load_id = 1")
+    folder = versions.write(given.where("load_id = 1"), table.path)[""]
+    U.add_waiting(spark, table, [f"commit={folder}"], first)
+    assert f"{table.path}/commit={folder}" not in versions.superseded(spark, table.path)
+    assert U.merge_pending(spark, table, given, first, ["ingested_at", "load_id"]) == (0, 0)
+    assert stored(spark, table) == [("A", D1, 1.0)] and not versions.current(spark, table.path).waiting
+    assert f"{table.path}/commit={folder}" in versions.superseded(spark, table.path)
