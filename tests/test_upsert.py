@@ -255,3 +255,20 @@ def test_waiting_rows_are_merged_without_new_batches(spark, scratch, monkeypatch
     assert U.merge_pending(spark, table, given, first, ["ingested_at", "load_id"]) == (0, 0)
     assert stored(spark, table) == [("A", D1, 1.0)] and not versions.current(spark, table.path).waiting
     assert f"{table.path}/commit={folder}" in versions.superseded(spark, table.path)
+
+
+def test_refresh_checks_the_raw_tables_once(spark, scratch, data_dir, monkeypatch):
+    from quotewise.plans import quality
+    from quotewise.sources.landed import load_landed
+
+    checked, report = [], quality.report
+
+    def noted(tables, checks, known=None):
+        checked.extend({c.table for c in checks} - set(known or ()))
+        return report(tables, checks, known)
+
+    monkeypatch.setattr(quality, "report", noted)
+    jobs.daily_refresh(spark, load_landed(spark, f"{data_dir}/sf0.001"), scratch)
+    assert len(checked) == len(set(checked)) == 10
+    tables = jobs.refreshed_tables(spark, scratch)
+    assert tables.pop("quality_report").collect() == report(tables).collect()
